@@ -15,8 +15,8 @@ from marquee.functions import month_start
 CONTRACT_KEY = ["vendor_id", "region", "rights_holder", "title", "regime", "commission"]
 
 
-def contract_months(titles: DataFrame) -> DataFrame:
-    """One row per contract key and month in force.
+def contract_terms(titles: DataFrame) -> DataFrame:
+    """One row per contract key with its first (``lo``) and last (``hi``) month in force.
 
     Rows with a null in any key column are ignored; a key with no date at all yields
     nothing, and a single dated row gives a one-month span.
@@ -31,22 +31,29 @@ def contract_months(titles: DataFrame) -> DataFrame:
         "fiscal_start",
         "end_date",
     ).dropna(subset=CONTRACT_KEY)
-    spans = (
+    return (
         keyed.groupBy(*CONTRACT_KEY)
         .agg(
-            F.min(F.least("fiscal_start", "end_date")).alias("lo"),
-            F.max(F.greatest("fiscal_start", "end_date")).alias("hi"),
+            month_start(F.min(F.least("fiscal_start", "end_date"))).alias("lo"),
+            month_start(F.max(F.greatest("fiscal_start", "end_date"))).alias("hi"),
         )
         .filter(F.col("lo").isNotNull())
     )
-    return spans.select(
+
+
+def expand_terms(terms: DataFrame) -> DataFrame:
+    """One row per contract key and month from ``lo`` to ``hi`` inclusive."""
+    return terms.select(
         *CONTRACT_KEY,
-        F.explode(
-            F.sequence(month_start("lo"), month_start("hi"), F.expr("INTERVAL 1 MONTH"))
-        ).alias("month"),
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"),
     )
 
 
+def contract_months(titles: DataFrame) -> DataFrame:
+    """One row per contract key and month in force (see ``contract_terms``)."""
+    return expand_terms(contract_terms(titles))
+
+
 def contract_spans(months: DataFrame) -> DataFrame:
     """First and last month in force of every contract key and the number of months."""
     return months.groupBy(*CONTRACT_KEY).agg(

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import broadcast_if_small
+from marquee.operators import contracts
+from marquee.session import BROADCAST_MAX_ROWS, broadcast_if_small
 
 # Storefront providers taxed at the domestic rate and at the offshore rate. Matching is
 # exact: any other spelling is untaxed and so earns no royalty.
@@ -40,11 +41,33 @@ def attach_region(periods: DataFrame, regions: DataFrame) -> DataFrame:
     return periods.join(lookup, "country_code", "inner").select(*periods.columns, "region")
 
 
-def attach_contract(located: DataFrame, months: DataFrame) -> DataFrame:
-    """Join each sale to every contract in force for its vendor id, region and month."""
-    lookup = broadcast_if_small(months)
-    return located.join(lookup, ["vendor_id", "region", "month"], "inner").select(
-        *located.columns, "title", "rights_holder", "regime", "commission"
+def attach_contract(
+    located: DataFrame, terms: DataFrame, max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Join each sale to every contract in force for its vendor id, region and month.
+
+    ``terms`` holds one row per contract key with its first and last month
+    (``contracts.contract_terms``). When the contracts fit the broadcast bound, they are
+    shipped whole and matched on vendor and region with a month-range condition, which
+    keeps the broadcast one row per contract. Otherwise contracts are expanded to one row
+    per month and joined by shuffle on (vendor, region, month); the month in the key
+    spreads a hit title's sales over many reducers.
+    """
+    added = ["title", "rights_holder", "regime", "commission"]
+    if terms.limit(max_rows + 1).count() <= max_rows:
+        s, c = located.alias("s"), F.broadcast(terms).alias("c")
+        cond = (
+            (F.col("s.vendor_id") == F.col("c.vendor_id"))
+            & (F.col("s.region") == F.col("c.region"))
+            & F.col("s.month").between(F.col("c.lo"), F.col("c.hi"))
+        )
+        return s.join(c, cond, "inner").select(
+            *[F.col(f"s.{name}") for name in located.columns],
+            *[F.col(f"c.{name}") for name in added],
+        )
+    months = contracts.expand_terms(terms)
+    return located.join(months, ["vendor_id", "region", "month"], "inner").select(
+        *located.columns, *added
     )
 
 

@@ -1,0 +1,38 @@
+"""End-to-end jobs, and reference SQL that restates what each query returns.
+
+The SQL files in ``sql/`` are written for DuckDB over the input tables registered as views
+under their own names. ``royalty_stages.sql`` declares the stages of the royalty run as
+common table expressions; each other file selects one query's result from them (or from
+the tables directly). Tests run them side by side with the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+_STAGED = "royalty_stages"
+
+
+def _read(name: str) -> str:
+    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text("utf-8")
+
+
+def sql_names() -> list[str]:
+    """Names of the queries that have reference SQL."""
+    folder = resources.files(__package__).joinpath("sql")
+    return sorted(
+        p.name[: -len(".sql")]
+        for p in folder.iterdir()
+        if p.name.endswith(".sql") and p.name[: -len(".sql")] != _STAGED
+    )
+
+
+def reference_sql(name: str) -> str:
+    """Self-contained DuckDB SQL for query ``name``."""
+    body = _read(name)
+    if body.lstrip().upper().startswith("WITH"):
+        return body
+    stages = "\n".join(
+        line for line in _read(_STAGED).splitlines() if not line.lstrip().startswith("--")
+    )
+    return f"WITH {stages}\n{body}"

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,9 +44,13 @@ class RoyaltyPipeline:
         return feeds.with_period(self.clean)
 
     # --- contracts ---------------------------------------------------------------------
+    @cached_property
+    def contract_terms(self) -> DataFrame:
+        return contracts.contract_terms(self.lookups.titles)
+
     @cached_property
     def contract_months(self) -> DataFrame:
-        return contracts.contract_months(self.lookups.titles)
+        return contracts.expand_terms(self.contract_terms)
 
     # --- enrichment --------------------------------------------------------------------
     @cached_property
@@ -56,7 +59,7 @@ class RoyaltyPipeline:
 
     @cached_property
     def contracted(self) -> DataFrame:
-        return enrich.attach_contract(self.located, self.contract_months)
+        return enrich.attach_contract(self.located, self.contract_terms)
 
     @cached_property
     def with_tax_rates(self) -> DataFrame:
@@ -143,27 +146,31 @@ def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
 def run_royalty_statements(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
     """Run the whole royalty job and write its six outputs under ``out_dir``.
 
-    Priced sales feed three outputs, so they are persisted once (spilling to disk when
-    memory is short; lost blocks are recomputed from the inputs).
+    Priced sales feed three outputs (Accrual, the ledger behind Balance, and the running
+    totals), so the columns those need are written once as a staged table and read back.
+    That cuts the lineage: a lost executor never forces the sales to be priced again.
     Returns the path of each output.
     """
     run = RoyaltyPipeline(spark, folder)
     run.check_cost_dates()
-    accruals = run.accruals.persist(StorageLevel.MEMORY_AND_DISK)
-    paths = {
-        name: f"{out_dir}/{name}"
-        for name in ["accrual", "balance", "recoupable", "running_totals", "no_metadata",
-                     "no_sales"]
+    priced = write_table(
+        run.accruals.select(*reports.ACCRUAL_KEY, *reports.ACCRUAL_AMOUNTS),
+        f"{out_dir}/priced_sales",
+    )
+    payments = ledger.payment_owed(
+        ledger.cumulative_balance(ledger.monthly_ledger(ledger.ledger_entries(priced, run.costs)))
+    )
+    outputs = {
+        "accrual": reports.accrual_report(priced),
+        "balance": ledger.convert_payments(payments, run.lookups.rates),
+        "recoupable": run.recoupable_report,
+        "running_totals": reports.title_running_totals(priced),
+        "no_metadata": run.sales_without_metadata,
+        "no_sales": run.titles_without_sales,
     }
-    try:
-        write_table(run.accrual_report, paths["accrual"])
-        write_table(run.balance_report, paths["balance"])
-        write_table(run.recoupable_report, paths["recoupable"])
-        write_table(run.title_running_totals, paths["running_totals"])
-        write_table(run.sales_without_metadata, paths["no_metadata"])
-        write_table(run.titles_without_sales, paths["no_sales"])
-    finally:
-        accruals.unpersist()
+    paths = {name: f"{out_dir}/{name}" for name in outputs}
+    for name, df in outputs.items():
+        write_table(df, paths[name])
     return paths
 
 
