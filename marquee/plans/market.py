@@ -123,8 +123,8 @@ FOLDS = 5
 class ModelRun:
     """Training table, its folds and per-fold moments, shared by every model query."""
 
-    def __init__(self, spark: SparkSession, folder: str, k: int = FOLDS):
-        self.market = MarketPipeline(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, k: int = FOLDS, n_vars: int = N_VARS):
+        self.market = MarketPipeline(spark, folder, n_vars)
         self.names = self.market.feature_names
         folded, self.n = models.with_folds(self.market.training, k)
         self.folded = folded.cache()
