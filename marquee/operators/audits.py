@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.enrich import typed_rates
-from marquee.session import broadcast_if_small
 
 DROPPED_COLUMNS = [
     "feed",
@@ -41,7 +40,7 @@ def titles_without_sales(titles: DataFrame, clean: DataFrame) -> DataFrame:
 
 def unmapped_country_codes(periods: DataFrame, regions: DataFrame) -> DataFrame:
     """Country codes that no region lists, with the number of sale lines they lose."""
-    listed = broadcast_if_small(regions.select("country_code").distinct())
+    listed = regions.select("country_code").distinct()
     return (
         periods.join(listed, "country_code", "left_anti")
         .groupBy("country_code")
@@ -51,7 +50,7 @@ def unmapped_country_codes(periods: DataFrame, regions: DataFrame) -> DataFrame:
 
 def missing_tax_rates(contracted: DataFrame, tax: DataFrame) -> DataFrame:
     """Regime and year pairs that contracted sales need but the tax table lacks."""
-    listed = broadcast_if_small(tax.select("regime", "year").distinct())
+    listed = tax.select("regime", "year").distinct()
     return (
         contracted.join(listed, ["regime", "year"], "left_anti")
         .groupBy("regime", "year")
@@ -64,7 +63,7 @@ def missing_fx_rates(taxed: DataFrame, rates: DataFrame) -> DataFrame:
 
     A rate row with a null rate still counts as present.
     """
-    listed = broadcast_if_small(typed_rates(rates).select("currency", "month").distinct())
+    listed = typed_rates(rates).select("currency", "month").distinct()
     return (
         taxed.join(listed, ["currency", "month"], "left_anti")
         .groupBy("currency", "month")
@@ -89,19 +88,19 @@ def dropped_sales(
     region_of = regions.select("country_code", "region").distinct()
     # Cells (vendor, month, country) that some contract covers, and those whose
     # contract also has tax rates for the year.
-    contract_cells = months.join(broadcast_if_small(region_of), "region").select(
+    contract_cells = months.join(region_of, "region").select(
         "vendor_id", "month", "country_code", "regime"
     )
     covered = contract_cells.select("vendor_id", "month", "country_code").distinct()
-    tax_keys = broadcast_if_small(tax.select("regime", "year").distinct())
+    tax_keys = tax.select("regime", "year").distinct()
     taxed_cells = (
         contract_cells.withColumn("year", F.year("month").cast("int"))
         .join(tax_keys, ["regime", "year"], "left_semi")
         .select("vendor_id", "month", "country_code")
         .distinct()
     )
-    rate_cells = broadcast_if_small(typed_rates(rates).select("currency", "month").distinct())
-    listed = broadcast_if_small(region_of.select("country_code").distinct())
+    rate_cells = typed_rates(rates).select("currency", "month").distinct()
+    listed = region_of.select("country_code").distinct()
 
     sales = periods.select(*DROPPED_COLUMNS)
     no_region = sales.join(listed, "country_code", "left_anti")

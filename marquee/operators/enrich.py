@@ -5,8 +5,11 @@ contract supplies the tax regime). All joins are inner: a sale with no match is
 and a lookup key listed twice repeats the sale. ``marquee.operators.audits`` reports what
 each step drops.
 
-Lookups are broadcast only after their row count is checked; a side above the bound is
-joined by shuffle, where adaptive execution splits skewed keys such as a hit title.
+The fixed lookups (regions, tax regimes, exchange rates) are left to the planner, which
+broadcasts a side only when its estimated size is under ``autoBroadcastJoinThreshold``
+(and adaptive execution re-checks with measured sizes); otherwise the join shuffles and
+adaptive execution splits skewed keys such as a hit title. Contracts grow with the
+catalogue, so their row count is checked explicitly to choose between two join shapes.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators import contracts
-from marquee.session import BROADCAST_MAX_ROWS, broadcast_if_small
+from marquee.session import BROADCAST_MAX_ROWS
 
 # Storefront providers taxed at the domestic rate and at the offshore rate. Matching is
 # exact: any other spelling is untaxed and so earns no royalty.
@@ -37,7 +40,7 @@ def typed_rates(rates: DataFrame) -> DataFrame:
 
 def attach_region(periods: DataFrame, regions: DataFrame) -> DataFrame:
     """Add the sales region by exact country code; a code under two regions gives two rows."""
-    lookup = broadcast_if_small(regions.select("country_code", "region"))
+    lookup = regions.select("country_code", "region")
     return periods.join(lookup, "country_code", "inner").select(*periods.columns, "region")
 
 
@@ -73,7 +76,7 @@ def attach_contract(
 
 def attach_tax_rates(contracted: DataFrame, tax: DataFrame) -> DataFrame:
     """Add the domestic and offshore tax rates of the contract's regime for the sale's year."""
-    lookup = broadcast_if_small(tax.select("regime", "year", "brasil", "offshore"))
+    lookup = tax.select("regime", "year", "brasil", "offshore")
     return contracted.join(lookup, ["regime", "year"], "inner").select(
         *contracted.columns, "brasil", "offshore"
     )
@@ -81,7 +84,7 @@ def attach_tax_rates(contracted: DataFrame, tax: DataFrame) -> DataFrame:
 
 def attach_fx(taxed: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the exchange rate for the sale's currency and exact month (not as-of)."""
-    lookup = broadcast_if_small(typed_rates(rates))
+    lookup = typed_rates(rates)
     return taxed.join(lookup, ["currency", "month"], "inner").select(*taxed.columns, "rate")
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from marquee.functions import month_start, ratio_or_null
 from marquee.operators.enrich import typed_rates
-from marquee.session import broadcast_if_small
 
 LEDGER_KEY = ["region", "rights_holder", "title"]
 LEDGER_COLUMNS = [*LEDGER_KEY, "month", "recoupable", "royalty"]
@@ -100,9 +99,7 @@ def convert_payments(
     out = ledger
     for code in currencies:
         name = code.lower()
-        rate = broadcast_if_small(
-            typed.filter(F.col("currency") == code).select("month", F.col("rate").alias(name))
-        )
+        rate = typed.filter(F.col("currency") == code).select("month", F.col("rate").alias(name))
         out = out.join(rate, "month", "inner")
     for code in currencies:
         name = code.lower()

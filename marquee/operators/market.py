@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.session import broadcast_if_small
-
 # The store measure that is the regression label (store revenue).
 REVENUE = "Faturamento"
 
@@ -173,7 +171,7 @@ def incomplete_features(city_long: DataFrame, n_cities: int) -> DataFrame:
 
 def complete_features(city_long: DataFrame, incomplete: DataFrame) -> DataFrame:
     """The (city, statistic, value) rows of statistics known for every city."""
-    return city_long.join(broadcast_if_small(incomplete), "statistic", "left_anti").select(
+    return city_long.join(incomplete, "statistic", "left_anti").select(
         "city", "statistic", "value"
     )
 
@@ -183,7 +181,7 @@ def mean_normalize(features: DataFrame) -> DataFrame:
     stats = features.groupBy("statistic").agg(
         F.avg("value").alias("mean"), F.max("value").alias("hi"), F.min("value").alias("lo")
     )
-    joined = features.join(broadcast_if_small(stats), "statistic")
+    joined = features.join(stats, "statistic")
     span = F.col("hi") - F.col("lo")
     value = F.when(span != 0, (F.col("value") - F.col("mean")) / span)
     return joined.select("city", "statistic", value.alias("value"))

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import market, models
+from marquee.operators import market, models, svr
 from marquee.plans.royalty import write_table
 from marquee.session import run_dir
 from marquee.sources.tables import read_market
@@ -214,3 +215,101 @@ def eliminated_cv_scores(spark: SparkSession, folder: str, keep: int = KEEP) ->
         for k in range(1, run.k + 1):
             fits.append((name, k, run.eliminated_fit(name, keep, without=k)[0]))
     return models.score(run.folded, fits)
+
+
+# --- support vector regression --------------------------------------------------------------
+
+
+def _svr_specs(run: ModelRun, p: int) -> list:
+    return [
+        svr.Spec(fold, None if fold == 0 else fold, np.ones(p, bool))
+        for fold in range(0, run.k + 1)
+    ]
+
+
+def linear_svr_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Linear SVR (C 1, epsilon 0.2) on all training cities: weights and intercept."""
+    run = ModelRun(spark, folder)
+    p = len(run.names)
+    fit = svr.fit_many(run.folded, p, [svr.Spec("all", None, np.ones(p, bool))])["all"]
+    rows = [(name, float(w), fit.intercept) for name, w in zip(run.names, fit.weights)]
+    return spark.createDataFrame(rows, "term string, coefficient double, intercept double")
+
+
+def _linear_svr_rows(run: ModelRun, keep: int) -> list[tuple[str, bool, models.Fit, int]]:
+    p = len(run.names)
+    plain = svr.fit_many(run.folded, p, _svr_specs(run, p))
+    keys = [(fold, None if fold == 0 else fold) for fold in range(0, run.k + 1)]
+    pruned = svr.eliminate_many(run.folded, p, keys, keep)
+    out = [("linear_svr", False, plain[f], f) for f in plain]
+    out += [("linear_svr", True, pruned[f][0], f) for f in pruned]
+    return out
+
+
+def _score_rows(run: ModelRun, rows) -> DataFrame:
+    fits = [(f"{model}|{int(eliminated)}", fold, fit) for model, eliminated, fit, fold in rows]
+    scored = models.score(run.folded, fits)
+    from pyspark.sql import functions as F
+
+    parts = F.split("model", r"\|")
+    return scored.select(
+        parts[0].alias("model"),
+        (parts[1] == "1").alias("eliminated"),
+        "fold",
+        "r2",
+    )
+
+
+def linear_svr_scores(spark: SparkSession, folder: str, keep: int = KEEP) -> DataFrame:
+    """Training (fold 0) and five-fold R² of the linear SVR, with and without elimination."""
+    run = ModelRun(spark, folder)
+    return _score_rows(run, _linear_svr_rows(run, keep))
+
+
+def rbf_svr_fit(spark: SparkSession, folder: str, landmarks: int = 512) -> DataFrame:
+    """Gaussian-kernel SVR (C 1, epsilon 0.2, gamma 1/p) through Nyström features.
+
+    Returns one row: landmarks used, kernel components kept, intercept and training R².
+    """
+    run = ModelRun(spark, folder)
+    p = len(run.names)
+    mapped, components = svr.nystroem(run.folded, p, landmarks=landmarks)
+    mapped = mapped.cache()
+    fit = svr.fit_many(mapped, components, [svr.Spec("all", None, np.ones(components, bool))])
+    r2 = models.score(mapped, [("rbf_svr", 0, fit["all"])]).first()["r2"]
+    used = min(landmarks, run.n)
+    return spark.createDataFrame(
+        [("rbf_svr", used, components, 1.0 / p, fit["all"].intercept, r2)],
+        "model string, landmarks int, components int, gamma double, intercept double, "
+        "training_r2 double",
+    )
+
+
+def market_regression(spark: SparkSession, folder: str, keep: int = KEEP) -> DataFrame:
+    """Whole regression run: training and fold R² of every model, with and without elimination.
+
+    Ridge, Lasso and the linear SVR are scored on all features and after eliminating to
+    ``keep``; the RBF model has no coefficients to eliminate by, so it is scored once.
+    """
+    run = ModelRun(spark, folder)
+    p = len(run.names)
+    rows = []
+    for name in ["ridge", "lasso"]:
+        for fold in range(0, run.k + 1):
+            without = None if fold == 0 else fold
+            rows.append((name, False, run.fit(name, without=without), fold))
+            rows.append((name, True, run.eliminated_fit(name, keep, without=without)[0], fold))
+    rows += _linear_svr_rows(run, keep)
+    linear = _score_rows(run, rows)
+    mapped, components = svr.nystroem(run.folded, p)
+    mapped = mapped.cache()
+    rbf = svr.fit_many(mapped, components, [
+        svr.Spec(fold, None if fold == 0 else fold, np.ones(components, bool))
+        for fold in range(0, run.k + 1)
+    ])
+    from pyspark.sql import functions as F
+
+    rbf_scores = models.score(mapped, [("rbf_svr", f, fit) for f, fit in rbf.items()]).select(
+        "model", F.lit(False).alias("eliminated"), "fold", "r2"
+    )
+    return linear.unionByName(rbf_scores)
