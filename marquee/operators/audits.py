@@ -82,44 +82,44 @@ def dropped_sales(
 
     Reasons in order: ``no_region``, ``no_contract`` (no contract in force for its vendor,
     month and any region of its country), ``no_tax_rate`` (no matched contract's regime
-    has rates for the year) and ``no_fx_rate``. Each step is an anti join against distinct
-    lookup cells, so repeated lines are listed once per occurrence.
+    has rates for the year) and ``no_fx_rate``. The sales are read once: each check is a
+    left join against distinct lookup cells carrying a flag, so no sale is repeated.
     """
     region_of = regions.select("country_code", "region").distinct()
-    # Cells (vendor, month, country) that some contract covers, and those whose
-    # contract also has tax rates for the year.
     contract_cells = months.join(region_of, "region").select(
         "vendor_id", "month", "country_code", "regime"
     )
-    covered = contract_cells.select("vendor_id", "month", "country_code").distinct()
-    tax_keys = tax.select("regime", "year").distinct()
+    cell = ["vendor_id", "month", "country_code"]
+    covered = contract_cells.select(*cell).distinct().withColumn("_contract", F.lit(True))
     taxed_cells = (
         contract_cells.withColumn("year", F.year("month").cast("int"))
-        .join(tax_keys, ["regime", "year"], "left_semi")
-        .select("vendor_id", "month", "country_code")
+        .join(tax.select("regime", "year").distinct(), ["regime", "year"], "left_semi")
+        .select(*cell)
         .distinct()
+        .withColumn("_tax", F.lit(True))
+    )
+    rate_cells = (
+        typed_rates(rates).select("currency", "month").distinct().withColumn("_fx", F.lit(True))
+    )
+    listed = regions.select("country_code").distinct().withColumn("_region", F.lit(True))
+
+    flagged = (
+        periods.select(*DROPPED_COLUMNS)
+        .join(listed, "country_code", "left")
+        .join(covered, cell, "left")
+        .join(taxed_cells, cell, "left")
+        .join(rate_cells, ["currency", "month"], "left")
+    )
+    reason = (
+        F.when(F.col("_region").isNull(), "no_region")
+        .when(F.col("_contract").isNull(), "no_contract")
+        .when(F.col("_tax").isNull(), "no_tax_rate")
+        .when(F.col("_fx").isNull(), "no_fx_rate")
     )
-    rate_cells = typed_rates(rates).select("currency", "month").distinct()
-    listed = region_of.select("country_code").distinct()
-
-    sales = periods.select(*DROPPED_COLUMNS)
-    no_region = sales.join(listed, "country_code", "left_anti")
-    located = sales.join(listed, "country_code", "left_semi")
-    cell = ["vendor_id", "month", "country_code"]
-    no_contract = located.join(covered, cell, "left_anti")
-    contracted = located.join(covered, cell, "left_semi")
-    no_tax = contracted.join(taxed_cells, cell, "left_anti")
-    taxed = contracted.join(taxed_cells, cell, "left_semi")
-    no_fx = taxed.join(rate_cells, ["currency", "month"], "left_anti")
-
-    def tagged(df: DataFrame, reason: str) -> DataFrame:
-        return df.select(*DROPPED_COLUMNS, F.lit(reason).alias("reason"))
-
     return (
-        tagged(no_region, "no_region")
-        .unionByName(tagged(no_contract, "no_contract"))
-        .unionByName(tagged(no_tax, "no_tax_rate"))
-        .unionByName(tagged(no_fx, "no_fx_rate"))
+        flagged.withColumn("reason", reason)
+        .filter(F.col("reason").isNotNull())
+        .select(*DROPPED_COLUMNS, "reason")
     )
 
 

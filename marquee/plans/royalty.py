@@ -11,6 +11,7 @@ reports, the running totals and both audits, and returns the Balance report.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,28 +150,43 @@ def run_royalty_statements(spark: SparkSession, folder: str, out_dir: str) -> di
     Priced sales feed three outputs (Accrual, the ledger behind Balance, and the running
     totals), so the columns those need are written once as a staged table and read back.
     That cuts the lineage: a lost executor never forces the sales to be priced again.
-    Returns the path of each output.
+    Independent writes are submitted from several threads, so Spark runs their jobs side
+    by side instead of one after another. Returns the path of each output.
     """
     run = RoyaltyPipeline(spark, folder)
     run.check_cost_dates()
-    priced = write_table(
-        run.accruals.select(*reports.ACCRUAL_KEY, *reports.ACCRUAL_AMOUNTS),
-        f"{out_dir}/priced_sales",
-    )
-    payments = ledger.payment_owed(
-        ledger.cumulative_balance(ledger.monthly_ledger(ledger.ledger_entries(priced, run.costs)))
-    )
-    outputs = {
-        "accrual": reports.accrual_report(priced),
-        "balance": ledger.convert_payments(payments, run.lookups.rates),
+    paths = {
+        name: f"{out_dir}/{name}"
+        for name in ["priced_sales", "accrual", "balance", "recoupable", "running_totals",
+                     "no_metadata", "no_sales"]
+    }
+
+    def priced_outputs() -> None:
+        priced = write_table(
+            run.accruals.select(*reports.ACCRUAL_KEY, *reports.ACCRUAL_AMOUNTS),
+            paths["priced_sales"],
+        )
+        entries = ledger.ledger_entries(priced, run.costs)
+        payments = ledger.payment_owed(ledger.cumulative_balance(ledger.monthly_ledger(entries)))
+        tasks = {
+            "accrual": reports.accrual_report(priced),
+            "balance": ledger.convert_payments(payments, run.lookups.rates),
+            "running_totals": reports.title_running_totals(priced),
+        }
+        with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+            for done in [pool.submit(write_table, df, paths[n]) for n, df in tasks.items()]:
+                done.result()
+
+    independent = {
         "recoupable": run.recoupable_report,
-        "running_totals": reports.title_running_totals(priced),
         "no_metadata": run.sales_without_metadata,
         "no_sales": run.titles_without_sales,
     }
-    paths = {name: f"{out_dir}/{name}" for name in outputs}
-    for name, df in outputs.items():
-        write_table(df, paths[name])
+    with ThreadPoolExecutor(max_workers=len(independent) + 1) as pool:
+        futures = [pool.submit(priced_outputs)]
+        futures += [pool.submit(write_table, df, paths[n]) for n, df in independent.items()]
+        for done in futures:
+            done.result()
     return paths
 
 
