@@ -65,31 +65,22 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers (once per application).
 
-    Functions run by ``mapInPandas`` refer to helpers of this package; the package is
-    zipped into the shared folder and registered with ``addPyFile``.
+    Functions run by ``mapInPandas`` and ``mapInArrow`` refer to helpers of this package. It
+    is zipped on the driver and handed to ``addPyFile``, which serves it to every executor,
+    whatever file system the cluster uses for its data.
     """
-    import hashlib
-    import io
+    import tempfile
     import zipfile
     from pathlib import Path
 
-    from pyarrow import fs as pafs
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     root = Path(__file__).resolve().parent
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as archive:
+    target = Path(tempfile.mkdtemp(prefix="marquee-")).resolve() / f"{root.name}.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
         for path in sorted(root.rglob("*")):
             if path.suffix in {".py", ".sql"} and "__pycache__" not in path.parts:
                 archive.write(path, f"{root.name}/{path.relative_to(root)}")
-    data = buf.getvalue()
-    digest = hashlib.sha1(data).hexdigest()[:12]
-    target = f"{shared_dir(spark)}/marquee/_lib/{root.name}-{digest}.zip"
-    filesystem, local = pafs.FileSystem.from_uri(target)
-    filesystem.create_dir(local.rsplit("/", 1)[0], recursive=True)
-    with filesystem.open_output_stream(local) as out:
-        out.write(data)
-    spark.sparkContext.addPyFile(target)
+    spark.sparkContext.addPyFile(str(target))
     _SHIPPED.add(app)
