@@ -7,16 +7,16 @@ are read as one spelled-out word.
 
 The machine is trained on labelled sentences. A sentence that also occurs in a harmless document is
 harmless, and words that set toxic sentences apart become examples. Some examples are landmarks
-(Nyström's method): a word's features are its kernel values with these. As every step after the
-kernel is linear, the trained machine folds into one table of weights per letter triple, and a word
-is scored without computing a kernel again.
+(Nyström's method): a word's features are its kernel values with these, so that training and scoring
+cost the same per word however many examples there are.
 """
 
 from __future__ import annotations
 
 import re
-import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -28,22 +28,29 @@ from marquee.llm.quality import labelled_sample
 
 #: Labelled documents used for training: those whose ids hash lowest.
 SAMPLE_ROWS = 10_000
-#: Example words of each kind taken from their sentences, and landmarks among them.
-TOXIC_WORDS, HARMLESS_WORDS, LANDMARKS = 200, 30_000, 128
-#: A word is a toxic example if so many toxic sentences hold it, and so many times their usual share.
-MIN_SENTENCES, MIN_LIFT = 4, 30.0
+#: Example words taken from sentences of each kind, and landmarks among them.
+TOXIC_WORDS, HARMLESS_WORDS = 3_000, 12_000
+TOXIC_LANDMARKS, HARMLESS_LANDMARKS = 112, 16
+CHANCE_WORDS = 30
+#: No word counts for more contexts than this, however common it is.
+MOST_CONTEXTS = 20
+COST = 2_000.0
 DECAY = 0.6
+SHARPNESS = 5.0
 REACH = 5
-LETTERS = 27
+#: Codes of letters: a start mark, a to z, and a few that other letters share; 0 is none.
+LETTERS = 41
 _SPELLED = re.compile(r"(?<!\S)\w(?:[ ]\w){2,}(?!\S)")
+EDGES = ".,;:!?()[]{}<>\"'`*_~#$%&|-"
 _SENTENCE = r"[.!?\n]+"
 
 
 def letter_codes(word: str) -> list[int]:
-    """1 to 26 for the letters a to z, case and accents aside; other characters are left out."""
-    if not word.isascii():
-        word = unicodedata.normalize("NFKD", word)
-    return [c - 96 for c in word.lower().encode("ascii", "ignore") if 97 <= c <= 122]
+    """A start mark and a code per letter, case aside; what isn't a letter is left out."""
+    word = word.lower()
+    if word.isascii():
+        return [1] + [c - 95 for c in word.encode() if 97 <= c <= 122]
+    return [1] + [ord(c) - 95 if "a" <= c <= "z" else 28 + ord(c) % 13 for c in word if c.isalpha()]
 
 
 def _steps() -> list[tuple[int, int, float]]:
@@ -51,6 +58,14 @@ def _steps() -> list[tuple[int, int, float]]:
     return [(b, c, DECAY ** (c - 2)) for c in range(2, REACH + 1) for b in range(1, c)]
 
 
+def _triples(table: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
+    """Letter triples of a table of words for each pair of gaps, 0 where a word has none, and their weight."""
+    width = table.shape[1]
+    for b, c, weight in _steps():
+        last = table[:, c:]
+        yield ((table[:, : width - c] * LETTERS + table[:, b : width - c + b]) * LETTERS + last) * (last > 0), weight
+
+
 def _padded(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     codes = [letter_codes(word) for word in words]
     lengths = np.fromiter(map(len, codes), np.int64, len(codes))
@@ -64,43 +79,68 @@ def _size(lengths: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(sum(w * w * np.maximum(lengths - c, 0) for _, c, w in _steps()), 1.0))
 
 
-def weigh(words: list[str], weights: np.ndarray) -> np.ndarray:
-    """Sum of ``weights`` (one per letter triple) over each word's triples, scaled by its size."""
-    out = np.empty(len(words))
-    order = sorted(range(len(words)), key=lambda i: len(words[i]))
-    for start in range(0, len(order), 4096):
-        chosen = order[start : start + 4096]
-        table, lengths = _padded([words[i] for i in chosen])
-        total, width = np.zeros(len(chosen)), table.shape[1]
-        for b, c, w in _steps():
-            triples = (table[:, : width - c] * LETTERS + table[:, b : width - c + b]) * LETTERS + table[:, c:]
-            total += w * weights[triples].sum(1)
-        out[chosen] = total / _size(lengths)
-    return out
-
-
-def triples_of(word: str) -> np.ndarray:
-    """A word's scaled weight of every letter triple: its place in the kernel's feature space."""
-    table, lengths = _padded([word])
-    out, width = np.zeros(LETTERS**3), table.shape[1]
-    for b, c, w in _steps():
-        a, m, z = table[0, : width - c], table[0, b : width - c + b], table[0, c:]
-        np.add.at(out, ((a * LETTERS + m) * LETTERS + z)[(a > 0) & (m > 0) & (z > 0)], w)
-    return out / _size(lengths)[0]
+def _exact_size(table: np.ndarray) -> float:
+    """The size of one word, with the weights of equal triples added up first."""
+    summed: dict[int, float] = {}
+    for triples, weight in _triples(table):
+        for triple in triples[triples > 0].tolist():
+            summed[triple] = summed.get(triple, 0.0) + weight
+    return sum(w * w for w in summed.values()) ** 0.5 or 1.0
+
+
+class Landmarks:
+    """Words that others are compared with, held as the letter triples that occur in them."""
+
+    def __init__(self, words: list[str]):
+        places = np.zeros((len(words), LETTERS**3), np.float32)
+        for i, word in enumerate(words):
+            table, lengths = _padded([word])
+            for triples, weight in _triples(table):
+                np.add.at(places[i], triples[0][triples[0] > 0], weight)
+            places[i] /= np.sqrt((places[i] ** 2).sum()) or 1
+        used = np.flatnonzero(places.any(0))
+        self.row = np.zeros(LETTERS**3, np.int32)
+        self.row[used] = np.arange(1, len(used) + 1)
+        self.parts = np.vstack([np.zeros(len(words), np.float32), places[:, used].T])
+
+    def kernel(self, words: list[str]) -> np.ndarray:
+        """Likeness of each word to each landmark, from nearly 0 to 1."""
+        out = np.zeros((len(words), self.parts.shape[1]), np.float32)
+        order = np.array(sorted(range(len(words)), key=lambda i: len(words[i])), np.int64)
+        for start in range(0, len(order), 1024):
+            chosen = order[start : start + 1024]
+            table, lengths = _padded([words[i] for i in chosen])
+            total = np.zeros((len(chosen), self.parts.shape[1]), np.float32)
+            for triples, weight in _triples(table):
+                found = self.row[triples]
+                word, place = np.nonzero(found)
+                if len(word):
+                    heads = np.flatnonzero(np.diff(word, prepend=-1))
+                    total[word[heads]] += weight * np.add.reduceat(self.parts[found[word, place]], heads)
+            total /= _size(lengths)[:, None]
+            # A triple that recurs makes a word larger than its length tells. That only matters for
+            # words that come close to a landmark.
+            for i in np.flatnonzero(total.max(1, initial=0) > 0.6):
+                total[i] *= _size(lengths[i : i + 1])[0] / _exact_size(table[i : i + 1])
+            out[chosen] = total
+        return np.exp(SHARPNESS * (np.minimum(out, 1) - 1))
 
 
 @dataclass
 class Machine:
-    """A trained machine, folded into a weight per letter triple, and the scale of its scores."""
+    """A trained machine: a factor per landmark, and the scale of its scores."""
 
-    weights: np.ndarray
+    landmarks: Landmarks | None
+    factors: np.ndarray
     offset: float
-    scale: tuple[float, float, float] = (-2.0, 4.0, 1.0)
+    scale: tuple[float, float, float] = (0.0, 0.0, 0.0)
     known: dict[str, float] = field(default_factory=dict)
 
     def decisions(self, words: list[str]) -> np.ndarray:
         """Above 0 for a word on the toxic side."""
-        return weigh(words, self.weights) + self.offset
+        if self.landmarks is None:
+            return np.full(len(words), self.offset)
+        return self.landmarks.kernel(words) @ self.factors + self.offset
 
     def strongest(self, texts: list[bytes]) -> np.ndarray:
         """Per text the highest decision of its words, from -1 to 1, and how many words are toxic."""
@@ -126,60 +166,74 @@ class Machine:
 def words_of(text: bytes) -> set[str]:
     """Distinct words of a text; letters spelled out with spaces between them are one more word."""
     plain = text.decode("utf-8", "replace").lower()
-    words = set(plain.split())
+    words = {word.strip(EDGES) for word in set(plain.split())}
     words.update(spelled.replace(" ", "") for spelled in _SPELLED.findall(plain))
     return words
 
 
-def _example_words(sample: DataFrame) -> tuple[list[str], list[str]]:
-    """Words typical of toxic sentences, and words of harmless ones."""
+def _example_words(sample: DataFrame) -> list[tuple[str, int, int]]:
+    """Words with the numbers of toxic and of harmless contexts they stand in.
+
+    A context is the word before; copies of a sentence, edited elsewhere, don't add to it. A word is an
+    example of toxic ones if at least two thirds of its contexts are toxic, and enough of them that
+    only about ``CHANCE_WORDS`` words would get there by chance.
+    """
     sentences = (
         sample.select("toxic", F.explode(F.split(F.lower("text"), _SENTENCE)).alias("sentence"))
         .groupBy(F.trim("sentence").alias("sentence"))
         .agg(F.min("toxic").alias("toxic"))
     )
+    words = F.split("sentence", r"[^\p{L}]+")
+    before = F.concat(F.array(F.lit("")), words)
+    after = F.zip_with(before, words, lambda before, word: F.struct(before.alias("before"), word.alias("word")))
     words = stage(
-        sentences.select("toxic", F.explode(F.array_distinct(F.split("sentence", r"[^\p{L}]+"))).alias("word"))
-        .where("length(word) > 2")
+        sentences.select("toxic", F.explode(after).alias("at"))
+        .where("length(at.word) > 2")
+        .groupBy("at.before", "at.word")
+        .agg(F.min("toxic").alias("toxic"))
         .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")),
+        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("harmless")),
         "toxicity",
     )
-    totals = sentences.agg(F.sum("toxic"), F.count("*")).first()
-    usual = (totals[0] or 0) / max(totals[1] - (totals[0] or 0), 1)
-    lift = F.col("toxic") / (F.col("n") - F.col("toxic") + 0.5)
-    toxic = words.where((F.col("toxic") >= MIN_SENTENCES) & (lift > MIN_LIFT * usual)).orderBy(F.desc("toxic"), "word")
-    harmless = words.where("toxic < n").orderBy(F.xxhash64("word"), "word")
-    return tuple([row["word"] for row in part.select("word").limit(n).collect()] for part, n in ((toxic, TOXIC_WORDS), (harmless, HARMLESS_WORDS)))
-
-
-def fit_machine(toxic: list[str], harmless: list[str], landmarks: int = LANDMARKS, cost: float = 10.0) -> Machine:
-    """Train on example words; each toxic one also with a letter put in at every place."""
-    varied = [word[:i] + "x" + word[i:] for word in toxic for i in range(1, len(word))]
-    marks = [*toxic[: landmarks // 2], *harmless[: landmarks - len(toxic[: landmarks // 2])]]
-    places = np.stack([triples_of(word) for word in marks])
-    values, vectors = np.linalg.eigh(places @ places.T)
-    good = values > 1e-6 * values.max()
+    total = words.agg(F.count("*"), F.sum("toxic"), F.sum("harmless")).first()
+    usual = min(max((total[1] or 0) / max((total[1] or 0) + (total[2] or 0), 1), 1e-3), 0.5)
+    least = max(2, ceil(log(max(total[0], 1) / CHANCE_WORDS) / -log(usual))) if total[0] > CHANCE_WORDS else 2
+    toxic = words.where((F.col("toxic") > 2 * F.col("harmless")) & (F.col("toxic") >= least)).orderBy(F.desc(F.col("toxic") - F.col("harmless")), "word")
+    harmless = words.where("toxic <= 2 * harmless").orderBy(F.xxhash64("word"), "word")
+    return [tuple(row) for part, n in ((toxic, TOXIC_WORDS), (harmless, HARMLESS_WORDS)) for row in part.limit(n).collect()]
+
+
+def fit_machine(examples: list[tuple[str, int, int]]) -> Machine:
+    """Train on ``(word, toxic contexts, harmless contexts)``.
+
+    A word is on the side of most of its contexts and weighs by their number; both sides weigh the
+    same in total.
+    """
+    words = [word for word, _, _ in examples]
+    bad, good = np.array([counts for _, *counts in examples], float).T
+    signs, weights = np.where(bad > 2 * good, 1.0, -1.0), np.minimum(bad + good, MOST_CONTEXTS)
+    for side in (1, -1):
+        weights[signs == side] *= COST / weights[signs == side].sum()
+    toxic = [word for word, bad, good in examples if bad > 2 * good][:TOXIC_LANDMARKS]
+    marks = toxic + [word for word, bad, good in examples if bad <= 2 * good][:HARMLESS_LANDMARKS]
+    landmarks = Landmarks(marks)
+    values, vectors = np.linalg.eigh(landmarks.kernel(marks).astype(float))
+    good = values > 1e-3 * values.max()
     whiten = vectors[:, good] / np.sqrt(values[good])
-    examples = [*toxic, *varied, *harmless]
-    rows = np.stack([weigh(examples, place) for place in places], 1) @ whiten
-    signs = np.where(np.arange(len(examples)) < len(toxic) + len(varied), 1.0, -1.0)
-    normal, offset = _separate(rows, signs, cost)
-    return Machine((whiten @ normal) @ places, offset)
+    normal, offset = _separate(landmarks.kernel(words) @ whiten, signs, weights)
+    return Machine(landmarks, (whiten @ normal).astype(np.float32), offset)
 
 
-def _separate(rows: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
-    """Linear machine with squared hinge loss, by Newton steps; both kinds of examples weigh the same."""
+def _separate(rows: np.ndarray, signs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
+    """Linear machine with squared hinge loss, by Newton steps."""
     rows = np.hstack([rows, np.ones((len(rows), 1))])
-    share = np.where(signs > 0, 1 / max((signs > 0).sum(), 1), 1 / max((signs < 0).sum(), 1)) * cost * 100
     ridge = np.eye(rows.shape[1])
     ridge[-1, -1] = 1e-6
     normal = np.zeros(rows.shape[1])
     for _ in range(50):
-        active = signs * (rows @ normal) < 1
-        held = rows[active] * share[active, None]
-        step = np.linalg.solve(held.T @ rows[active] + ridge, held.T @ signs[active])
-        if np.allclose(step, normal, atol=1e-9):
+        held = weights * (signs * (rows @ normal) < 1)
+        step = np.linalg.solve((rows * held[:, None]).T @ rows + ridge, rows.T @ (held * signs))
+        if np.allclose(step, normal, atol=1e-6):
             break
         normal = step
     return normal[:-1], float(normal[-1])
@@ -188,23 +242,25 @@ def _separate(rows: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndar
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Machine:
     """A machine from up to ``sample_rows`` documents that ``labels`` (``doc_id, toxic``) marks 0 or 1.
 
-    Without a toxic example every document gets the share of toxic labels as its score.
+    Scores are scaled on a third of the sample with a machine that hasn't seen it; then all of the
+    sample trains the machine that is returned. Without examples of both kinds every document gets
+    the share of toxic labels as its score.
     """
     sample = stage(labelled_sample(docs, labels, "toxic", sample_rows), "toxicity")
-    toxic, harmless = _example_words(sample)
+    apart = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
     share = min(max(sample.agg(F.avg("toxic")).first()[0] or 0.0, 0.01), 0.99)
-    if not toxic or not harmless:
-        return Machine(np.zeros(LETTERS**3), 0.0, (float(np.log(share / (1 - share))), 0.0, 0.0))
-    machine = fit_machine(toxic, harmless)
+    first, examples = _example_words(sample.where(~apart)), _example_words(sample)
+    if not all(any(bad > 2 * good for _, bad, good in e) and any(bad <= 2 * good for _, bad, good in e) for e in (first, examples)):
+        return Machine(None, np.empty(0), -1.0, (float(np.log(share / (1 - share))), 0.0, 0.0))
+    trial, machine = fit_machine(first), fit_machine(examples)
 
     def compute(batch: pa.RecordBatch) -> dict:
-        found = machine.strongest(texts_of(batch, "text"))
+        found = trial.strongest(texts_of(batch, "text"))
         return {"top": found[:, 0], "many": found[:, 1]}
 
-    seen = add_columns(sample, {"top": "double", "many": "double"}, compute, drop=("text",)).orderBy("doc_id", "top").collect()
-    rows = np.array([(1.0, r["top"], np.log1p(r["many"])) for r in seen])
+    seen = add_columns(sample.where(apart), {"top": "double", "many": "double"}, compute, drop=("text",)).orderBy("doc_id", "top").collect()
+    rows = np.array([(1.0, r["top"], np.log1p(r["many"])) for r in seen]).reshape(-1, 3)
     machine.scale = _calibrated(rows, np.array([r["toxic"] for r in seen], float))
-    machine.known = {}
     return machine
 
 
