@@ -168,7 +168,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     def compute(batch: pa.RecordBatch) -> dict:
         return {"features": [np.array(statistics(text)[1]).tobytes() for text in texts_of(batch, "text")]}
 
-    found = add_columns(sample, {"features": "binary"}, compute, drop=("text",)).orderBy("doc_id", "features").collect()
+    found = add_columns(sample, {"features": "binary"}, compute, drop=("text",)).collect()
+    found.sort(key=lambda row: (row["doc_id"], row["features"]))
     if not found:
         return None
     rows = np.stack([np.frombuffer(row["features"]) for row in found])

@@ -28,15 +28,17 @@ from marquee.llm.quality import labelled_sample
 
 #: Labelled documents used for training: those whose ids hash lowest.
 SAMPLE_ROWS = 10_000
-#: Example words taken from sentences of each kind, and landmarks among them.
+#: Example words taken from sentences of each kind, and landmarks among the toxic ones.
 TOXIC_WORDS, HARMLESS_WORDS = 3_000, 12_000
-TOXIC_LANDMARKS, HARMLESS_LANDMARKS = 112, 16
+LANDMARKS = 128
 CHANCE_WORDS = 30
 #: No word counts for more contexts than this, however common it is.
 MOST_CONTEXTS = 20
 COST = 2_000.0
 DECAY = 0.6
 SHARPNESS = 5.0
+#: Share of common triples from which on two words are alike at all.
+NEAREST = 0.5
 REACH = 5
 #: Codes of letters: a start mark, a to z, and a few that other letters share; 0 is none.
 LETTERS = 41
@@ -101,29 +103,34 @@ class Landmarks:
         used = np.flatnonzero(places.any(0))
         self.row = np.zeros(LETTERS**3, np.int32)
         self.row[used] = np.arange(1, len(used) + 1)
+        self.best = places.max(0)
         self.parts = np.vstack([np.zeros(len(words), np.float32), places[:, used].T])
 
     def kernel(self, words: list[str]) -> np.ndarray:
-        """Likeness of each word to each landmark, from nearly 0 to 1."""
+        """Likeness of each word to each landmark, up to 1; 0 for words that have little in common."""
         out = np.zeros((len(words), self.parts.shape[1]), np.float32)
         order = np.array(sorted(range(len(words)), key=lambda i: len(words[i])), np.int64)
-        for start in range(0, len(order), 1024):
-            chosen = order[start : start + 1024]
+        for start in range(0, len(order), 2048):
+            chosen = order[start : start + 2048]
             table, lengths = _padded([words[i] for i in chosen])
-            total = np.zeros((len(chosen), self.parts.shape[1]), np.float32)
+            sizes = _size(lengths)
+            # No landmark can be nearer than the best one for each triple would be.
+            limit = sum(weight * self.best[triples].sum(1) for triples, weight in _triples(table)) / sizes
+            near = np.flatnonzero(limit >= NEAREST)
+            table, sizes = table[near], sizes[near]
+            total = np.zeros((len(near), self.parts.shape[1]), np.float32)
             for triples, weight in _triples(table):
                 found = self.row[triples]
                 word, place = np.nonzero(found)
                 if len(word):
                     heads = np.flatnonzero(np.diff(word, prepend=-1))
                     total[word[heads]] += weight * np.add.reduceat(self.parts[found[word, place]], heads)
-            total /= _size(lengths)[:, None]
-            # A triple that recurs makes a word larger than its length tells. That only matters for
-            # words that come close to a landmark.
-            for i in np.flatnonzero(total.max(1, initial=0) > 0.6):
-                total[i] *= _size(lengths[i : i + 1])[0] / _exact_size(table[i : i + 1])
-            out[chosen] = total
-        return np.exp(SHARPNESS * (np.minimum(out, 1) - 1))
+            total /= sizes[:, None]
+            # A triple that recurs makes a word larger than its length tells.
+            for i in np.flatnonzero(total.max(1, initial=0) >= NEAREST):
+                total[i] *= sizes[i] / _exact_size(table[i : i + 1])
+            out[chosen[near]] = np.where(total < NEAREST, 0, np.exp(SHARPNESS * (np.minimum(total, 1) - 1)))
+        return out
 
 
 @dataclass
@@ -214,8 +221,7 @@ def fit_machine(examples: list[tuple[str, int, int]]) -> Machine:
     signs, weights = np.where(bad > 2 * good, 1.0, -1.0), np.minimum(bad + good, MOST_CONTEXTS)
     for side in (1, -1):
         weights[signs == side] *= COST / weights[signs == side].sum()
-    toxic = [word for word, bad, good in examples if bad > 2 * good][:TOXIC_LANDMARKS]
-    marks = toxic + [word for word, bad, good in examples if bad <= 2 * good][:HARMLESS_LANDMARKS]
+    marks = [word for word, bad, good in examples if bad > 2 * good][:LANDMARKS]
     landmarks = Landmarks(marks)
     values, vectors = np.linalg.eigh(landmarks.kernel(marks).astype(float))
     good = values > 1e-3 * values.max()
@@ -258,7 +264,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
         found = trial.strongest(texts_of(batch, "text"))
         return {"top": found[:, 0], "many": found[:, 1]}
 
-    seen = add_columns(sample.where(apart), {"top": "double", "many": "double"}, compute, drop=("text",)).orderBy("doc_id", "top").collect()
+    seen = add_columns(sample.where(apart), {"top": "double", "many": "double"}, compute, drop=("text",)).collect()
+    seen.sort(key=lambda r: (r["doc_id"], r["top"]))
     rows = np.array([(1.0, r["top"], np.log1p(r["many"])) for r in seen]).reshape(-1, 3)
     machine.scale = _calibrated(rows, np.array([r["toxic"] for r in seen], float))
     return machine
