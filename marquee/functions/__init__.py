@@ -28,11 +28,6 @@ def ratio_or_null(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator, F.when(denominator != 0, denominator))
 
 
-def not_equal_null_safe(col: Column, value: float) -> Column:
-    """True when ``col`` differs from ``value``; a null counts as different."""
-    return ~col.eqNullSafe(F.lit(value))
-
-
 def report_month(report_file: Column) -> Column:
     """Month named by the ``YYYY-MM`` folder of a delivered report path, as a date."""
     ym = F.regexp_extract(report_file, r"(?:^|/)(\d{4}-\d{2})/", 1)

@@ -5,11 +5,9 @@ contract supplies the tax regime). All joins are inner: a sale with no match is
 and a lookup key listed twice repeats the sale. ``marquee.operators.audits`` reports what
 each step drops.
 
-The fixed lookups (regions, tax regimes, exchange rates) are left to the planner, which
-broadcasts a side only when its estimated size is under ``autoBroadcastJoinThreshold``
+All lookups and the contracts are left to the planner, which broadcasts a side only when its estimated size is under ``autoBroadcastJoinThreshold``
 (and adaptive execution re-checks with measured sizes); otherwise the join shuffles and
-adaptive execution splits skewed keys such as a hit title. Contracts grow with the
-catalogue, so their row count is checked explicitly to choose between two join shapes.
+adaptive execution splits skewed keys such as a hit title.
 """
 
 from __future__ import annotations
@@ -17,9 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators import contracts
-from marquee.session import BROADCAST_MAX_ROWS
-
 # Storefront providers taxed at the domestic rate and at the offshore rate. Matching is
 # exact: any other spelling is untaxed and so earns no royalty.
 DOMESTIC_PROVIDERS = ("NET NOW", "GVT")
@@ -44,33 +39,23 @@ def attach_region(periods: DataFrame, regions: DataFrame) -> DataFrame:
     return periods.join(lookup, "country_code", "inner").select(*periods.columns, "region")
 
 
-def attach_contract(
-    located: DataFrame, terms: DataFrame, max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
+def attach_contract(located: DataFrame, terms: DataFrame) -> DataFrame:
     """Join each sale to every contract in force for its vendor id, region and month.
 
     ``terms`` holds one row per contract key with its first and last month
-    (``contracts.contract_terms``). When the contracts fit the broadcast bound, they are
-    shipped whole and matched on vendor and region with a month-range condition, which
-    keeps the broadcast one row per contract. Otherwise contracts are expanded to one row
-    per month and joined by shuffle on (vendor, region, month); the month in the key
-    spreads a hit title's sales over many reducers.
+    (``contracts.contract_terms``), matched on vendor and region with a month range. The planner
+    broadcasts the contracts only while their size allows; beyond that the join shuffles, and
+    adaptive execution splits a hit title's sales over many tasks.
     """
-    added = ["title", "rights_holder", "regime", "commission"]
-    if terms.limit(max_rows + 1).count() <= max_rows:
-        s, c = located.alias("s"), F.broadcast(terms).alias("c")
-        cond = (
-            (F.col("s.vendor_id") == F.col("c.vendor_id"))
-            & (F.col("s.region") == F.col("c.region"))
-            & F.col("s.month").between(F.col("c.lo"), F.col("c.hi"))
-        )
-        return s.join(c, cond, "inner").select(
-            *[F.col(f"s.{name}") for name in located.columns],
-            *[F.col(f"c.{name}") for name in added],
-        )
-    months = contracts.expand_terms(terms)
-    return located.join(months, ["vendor_id", "region", "month"], "inner").select(
-        *located.columns, *added
+    s, c = located.alias("s"), terms.alias("c")
+    cond = (
+        (F.col("s.vendor_id") == F.col("c.vendor_id"))
+        & (F.col("s.region") == F.col("c.region"))
+        & F.col("s.month").between(F.col("c.lo"), F.col("c.hi"))
+    )
+    return s.join(c, cond, "inner").select(
+        *[F.col(f"s.{name}") for name in located.columns],
+        *[F.col(f"c.{name}") for name in ("title", "rights_holder", "regime", "commission")],
     )
 
 

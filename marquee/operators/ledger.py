@@ -22,14 +22,15 @@ def recoupable_costs(costs: DataFrame) -> DataFrame:
     """Date each cost entry to its month and total its parts.
 
     ``recoupable`` is null when either part is null. A cost without a date cannot be
-    placed in any month; dropping it would overpay, so evaluating such a row fails.
+    placed in any month; dropping it would overpay, so reading such a row fails, whichever
+    columns are asked for.
     """
-    month = F.when(
+    dated = F.when(
         F.col("entry_date").isNull(),
-        F.raise_error(F.lit("recoup_costs has an entry with a null entry_date")),
-    ).otherwise(month_start("entry_date"))
-    return costs.select(
-        month.cast("date").alias("month"),
+        F.raise_error(F.lit("recoup_costs has an entry with a null entry_date")).cast("boolean"),
+    ).otherwise(True)
+    return costs.where(dated).select(
+        month_start("entry_date").cast("date").alias("month"),
         F.col("vendor_identifier").alias("vendor_id"),
         "title",
         "rights_holder",

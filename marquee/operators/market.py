@@ -63,8 +63,9 @@ def pairwise_correlations(
     Store values are spread into one column per measure (the list is short and fixed by
     ``n_vars``), joined to the city statistics on city, and one grouped aggregate per
     statistic computes centred sums for every measure at once. ``regr_sxx`` and friends
-    skip rows where either value is null and use numerically stable updates; a constant
-    series or fewer than two cities gives a null r.
+    skip rows where either value is null and use numerically stable updates. A constant
+    series or fewer than two cities gives a null r; as merged sums keep rounding noise, a series
+    counts as constant when its least and greatest values are equal.
     """
     slots = [f"m{i}" for i in range(len(measures))]
     wide = store_long.groupBy("city").agg(
@@ -82,12 +83,14 @@ def pairwise_correlations(
             F.regr_sxx(y, x).alias(f"{slot}_sxx"),
             F.regr_syy(y, x).alias(f"{slot}_syy"),
             F.regr_sxy(y, x).alias(f"{slot}_sxy"),
+            (F.max(F.when(y.isNotNull(), x)) > F.min(F.when(y.isNotNull(), x))).alias(f"{slot}_x_varies"),
+            (F.max(F.when(x.isNotNull(), y)) > F.min(F.when(x.isNotNull(), y))).alias(f"{slot}_y_varies"),
         ]
     sums = joined.groupBy("statistic").agg(*aggs)
     cells = []
     for name, slot in zip(measures, slots):
         n, sxx, syy, sxy = (F.col(f"{slot}_{k}") for k in ["n", "sxx", "syy", "sxy"])
-        r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+        r = F.when((n >= 2) & F.col(f"{slot}_x_varies") & F.col(f"{slot}_y_varies"), sxy / F.sqrt(sxx * syy))
         cells.append(
             F.struct(
                 F.lit(name).alias("measure"),

@@ -192,15 +192,6 @@ def _lasso_path(g: np.ndarray, q: np.ndarray, lam: float, max_steps: int = 100_0
     raise RuntimeError("lasso path did not reach the requested penalty")
 
 
-def _kkt_violation(g: np.ndarray, q: np.ndarray, lam: float, v: np.ndarray) -> float:
-    """Largest violation of the Lasso optimality conditions (0 at the minimiser)."""
-    grad = q - g @ v
-    on = v != 0
-    bad_on = np.abs(grad[on] - lam * np.sign(v[on])) if on.any() else np.zeros(1)
-    bad_off = np.maximum(np.abs(grad[~on]) - lam, 0.0) if (~on).any() else np.zeros(1)
-    return float(max(bad_on.max(), bad_off.max()))
-
-
 Solver = Callable[..., Fit]
 SOLVERS: dict[str, Solver] = {"ridge": ridge, "lasso": lasso}
 

@@ -96,11 +96,13 @@ def _pass(folded: DataFrame, specs: list[Spec], h: float, c: float, eps: float,
             yield pd.DataFrame({"m": k, "i": np.arange(size), "j": -1, "s": grad})
             yield pd.DataFrame({"m": k, "i": upper[0], "j": upper[1], "s": hess[upper]})
 
-    # One partial per task and model is collected and summed here: the training table has
-    # one row per city, so its partitions are few and each partial is (p + 1)² numbers.
+    # Spark adds up the tasks' partial sums, so (p + 1)² / 2 numbers per model reach the driver
+    # however many tasks there are.
     rows = (
         folded.select("features", "label", "fold")
         .mapInPandas(partial, "m int, i int, j int, s double")
+        .groupBy("m", "i", "j")
+        .agg(F.sum("s").alias("s"))
         .toPandas()
     )
     out = [[0.0, np.zeros(size), np.zeros((size, size))] for _ in specs]
@@ -131,7 +133,8 @@ def fit_many(
 
     Steps are damped (Levenberg-Marquardt): an accepted step lowers the damping, a step
     that raises the smoothed objective is retried with more damping, computed from the
-    stored gradient and Hessian, so only accepted points cost a pass.
+    stored gradient and Hessian, so only accepted points cost a pass. Raises when
+    ``max_passes`` don't suffice.
     """
     ship_package(folded.sparkSession)
     stats = folded.agg(F.stddev_pop("label").alias("sd"), F.avg("label").alias("mean")).first()
@@ -173,6 +176,8 @@ def fit_many(
                 h = max(h * shrink, h_min)
                 for s in live:
                     s.objective, s.trial, s.settled, s.damping = np.inf, s.theta.copy(), False, 1e-6
+    if any(not s.done for s in specs):
+        raise RuntimeError(f"support vector regression has not converged in {max_passes} passes")
     return {s.key: Fit(s.theta[:p].copy(), float(s.theta[p])) for s in specs}
 
 

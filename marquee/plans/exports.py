@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.operators import feeds
-from marquee.plans.royalty import RoyaltyPipeline
+from marquee.plans.royalty import RoyaltyPipeline, write_table
 from marquee.session import run_dir
 from marquee.sources.staging import staged
-from marquee.sources.workbooks import read_workbooks, write_workbooks
+from marquee.sources.workbooks import write_workbooks
 
 
 def export_partitioned(df: DataFrame, path: str, partition_by: str) -> DataFrame:
@@ -30,18 +30,16 @@ def partitioned_report_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holder_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The Accrual report as one workbook per rights holder; returns (rights_holder, rows)."""
+    """The Accrual report as one workbook per rights holder; returns (rights_holder, rows).
+
+    The workbooks are written by this call. The manifest is stored beside them, so reading it
+    doesn't write them again.
+    """
     report = RoyaltyPipeline(spark, folder).accrual_report
-    root = f"{run_dir(spark, 'holder_workbooks')}/books"
+    out = run_dir(spark, "holder_workbooks")
     columns = [(c, c) for c in report.columns]
-    manifest = write_workbooks(report, root, "rights_holder", columns, order_by=["month"])
-    return manifest.select(F.col("key").alias("rights_holder"), "rows")
-
-
-def read_holder_workbooks(spark: SparkSession, root: str, schema) -> DataFrame:
-    """Read workbooks written by ``holder_workbooks`` back into report rows."""
-    headers = {f.name: f.name for f in schema.fields}
-    return read_workbooks(spark, root, schema, headers).drop("source_file", "row_seq")
+    manifest = write_workbooks(report, f"{out}/books", "rights_holder", columns, order_by=["month"])
+    return write_table(manifest.select(F.col("key").alias("rights_holder"), "rows"), f"{out}/manifest")
 
 
 def stage_sales(spark: SparkSession, folder: str, stage_path: str, reuse: bool) -> DataFrame:

@@ -38,8 +38,7 @@ class MarketPipeline:
 
     @cached_property
     def city_long(self) -> DataFrame:
-        # One row per city and statistic: small, and read by every later stage.
-        return market.city_statistic_pivot(self.sheets.cities).cache()
+        return market.city_statistic_pivot(self.sheets.cities)
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -59,7 +58,7 @@ class MarketPipeline:
 
     @cached_property
     def normalized(self) -> DataFrame:
-        return market.mean_normalize(self.complete).cache()
+        return market.mean_normalize(self.complete)
 
     @cached_property
     def training(self) -> DataFrame:
@@ -128,7 +127,8 @@ class ModelRun:
         self.market = MarketPipeline(spark, folder, n_vars)
         self.names = self.market.feature_names
         folded, self.n = models.with_folds(self.market.training, k)
-        self.folded = folded.cache()
+        # Every training pass reads these rows again.
+        self.folded = write_table(folded, f"{run_dir(spark, 'market_models')}/folded")
         self.moments = models.fold_moments(self.folded, len(self.names))
         self.k = k
 

@@ -348,8 +348,8 @@ def unrecouped_balances(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_payout_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-month payout totals of the Balance report written by the whole run."""
-    return reports.monthly_payout_totals(royalty_statements(spark, folder))
+    """Per-month payout totals of the Balance report."""
+    return reports.monthly_payout_totals(RoyaltyPipeline(spark, folder).balance_report)
 
 
 def provider_tax_summary(spark: SparkSession, folder: str) -> DataFrame:

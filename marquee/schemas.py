@@ -8,7 +8,6 @@ actually uses.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -167,5 +166,3 @@ SALES = _struct(
     ("report_file", StringType()),
     ("report_row", LongType()),
 )
-
-BOOLEAN = BooleanType()

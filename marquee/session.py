@@ -1,4 +1,4 @@
-"""Session-level helpers: where jobs write, and size-checked broadcasts.
+"""Session-level helpers: where jobs write, and how executors get this package.
 
 Jobs that write tables put them under the shared folder the cluster names in
 ``spark.checkpoint.dir``; that folder must be reachable from every executor (HDFS, object
@@ -9,12 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Lookups up to this many rows are shipped whole to every task. Larger sides fall back to
-# a shuffle join, where adaptive execution can still split skewed keys.
-BROADCAST_MAX_ROWS = 2_000_000
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -40,17 +35,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/marquee/{job}/{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however large the
-    side turns out to be; beyond the bound the plain (shuffle) join is kept.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system that holds it (local, HDFS, S3 ...)."""
     jvm = spark.sparkContext._jvm

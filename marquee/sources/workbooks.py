@@ -104,8 +104,20 @@ APPLE_REPORT_HEADERS = [
     ("provider", "Provider"),
 ]
 
-# Characters XML 1.0 cannot carry; they are dropped from cell text.
-_BAD_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
+# Characters XML can't carry or would change (a carriage return), and text that looks like an
+# escape. Workbooks write them as _xHHHH_.
+_ESCAPED = re.compile("_(?=x[0-9A-Fa-f]{4}_)|[\r\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
+
+
+_ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
+
+
+def _escaped(text: str) -> str:
+    return escape(_ESCAPED.sub(lambda found: f"_x{ord(found[0]):04X}_", text))
+
+
+def _plain(text: str) -> str:
+    return _ESCAPE.sub(lambda found: chr(int(found[1], 16)), text)
 
 
 def _column_letters(index: int) -> str:
@@ -146,7 +158,7 @@ def _cell(ref: str, value) -> str:
         return f'<c r="{ref}" s="1"><v>{_serial(value)}</v></c>'
     if isinstance(value, dt.date):
         return f'<c r="{ref}" s="2"><v>{_serial(value)}</v></c>'
-    text = escape(_BAD_XML.sub("", str(value)))
+    text = _escaped(str(value))
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
@@ -259,7 +271,7 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
         return []
     out = []
     for si in ET.fromstring(data).iterfind("m:si", _NS):
-        out.append("".join(t.text or "" for t in si.iter(f"{{{MAIN_NS}}}t")))
+        out.append(_plain("".join(t.text or "" for t in si.iter(f"{{{MAIN_NS}}}t"))))
     return out
 
 
@@ -343,7 +355,7 @@ def parse_workbook(data: bytes, schema: StructType, headers: dict[str, str]) ->
                 t = c.get("t", "n")
                 if t == "inlineStr":
                     node = c.find("m:is", _NS)
-                    raw = "".join(x.text or "" for x in node.iter(f"{{{MAIN_NS}}}t"))
+                    raw = _plain("".join(x.text or "" for x in node.iter(f"{{{MAIN_NS}}}t")))
                     kind = "s"
                 else:
                     v = c.find("m:v", _NS)
