@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.enrich import typed_rates
+from marquee.operators.ledger import LEDGER_KEY
+from marquee.operators.reports import ACCRUAL_KEY
 
 DROPPED_COLUMNS = [
     "feed",
@@ -139,20 +141,53 @@ def invalid_cost_entries(costs: DataFrame) -> DataFrame:
 
 
 def accrual_ledger_reconciliation(
-    report: DataFrame, ledger: DataFrame, tolerance: float = 1e-6
+    accruals: DataFrame, costs: DataFrame, tolerance: float = 1e-6
 ) -> DataFrame:
     """Keys where the Accrual report's royalty differs from the monthly ledger's.
 
     They differ when sales with an unmapped product type or a null key reach the ledger
-    but not the report.
+    but not the report. Both sums come from one aggregate over the priced sales; costs bring
+    no royalty and only take part because the ledger fails on an undated one.
     """
-    key = ["region", "rights_holder", "title", "month"]
-    accrued = report.groupBy(*key).agg(F.sum("royalty").alias("accrual_royalty"))
-    booked = ledger.select(*key, F.col("royalty").alias("ledger_royalty"))
-    both = accrued.join(booked, key, "full_outer").withColumn(
-        "difference",
-        F.coalesce("ledger_royalty", F.lit(0.0)) - F.coalesce("accrual_royalty", F.lit(0.0)),
+    key = [*LEDGER_KEY, "month"]
+    reported = F.lit(True)
+    for c in ACCRUAL_KEY:
+        reported = reported & F.col(c).isNotNull()
+    nothing = F.lit(None).cast("double")
+    sales = accruals.select(*key, "royalty", F.when(reported, F.col("royalty")).alias("reported"))
+    charges = costs.select(*key, nothing.alias("royalty"), nothing.alias("reported"))
+    sums = (
+        sales.unionByName(charges)
+        .dropna(subset=key)
+        .groupBy(*key)
+        .agg(
+            F.sum("reported").alias("accrual_royalty"),
+            F.coalesce(F.sum("royalty"), F.lit(0.0)).alias("ledger_royalty"),
+        )
     )
-    return both.filter(F.abs("difference") > tolerance).select(
-        *key, "accrual_royalty", "ledger_royalty", "difference"
+    difference = F.col("ledger_royalty") - F.coalesce("accrual_royalty", F.lit(0.0))
+    return sums.withColumn("difference", difference).filter(F.abs("difference") > tolerance)
+
+
+def unreported_payments(
+    payments: DataFrame, rates: DataFrame, currencies: tuple[str, ...] = ("BRL", "MXN")
+) -> DataFrame:
+    """Ledger months that the Balance report leaves out, as a payout currency has no rate row.
+
+    A rate row with a null or zero rate still counts as present.
+    """
+    listed = (
+        typed_rates(rates)
+        .filter(F.col("currency").isin(*currencies))
+        .groupBy("month")
+        .agg(*[F.bool_or(F.col("currency") == c).alias(f"_{c}") for c in currencies])
+    )
+    missing = {f"missing_{c.lower()}": ~F.coalesce(f"_{c}", F.lit(False)) for c in currencies}
+    lacking = F.lit(False)
+    for name in missing:
+        lacking = lacking | F.col(name)
+    return (
+        payments.join(listed, "month", "left")
+        .select(*LEDGER_KEY, "month", "balance", "payment_owed", *[c.alias(n) for n, c in missing.items()])
+        .filter(lacking)
     )

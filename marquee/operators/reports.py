@@ -7,9 +7,10 @@ aggregated result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions import report_month
 from marquee.operators.ledger import LEDGER_KEY
 
 ACCRUAL_KEY = [
@@ -84,6 +85,107 @@ def holder_monthly_statement(payments: DataFrame) -> DataFrame:
     )
 
 
+def holder_changes(payments: DataFrame) -> DataFrame:
+    """What each month adds to a rights holder's titles, money owed and costs left to recoup."""
+    of_title = Window.partitionBy(*LEDGER_KEY).orderBy("month")
+    below = F.least(F.col("balance"), F.lit(0.0))
+    moved = payments.withColumn("below", below).select(
+        "rights_holder",
+        "month",
+        "payment_owed",
+        (F.col("below") - F.lag("below", 1, 0.0).over(of_title)).alias("unrecouped"),
+        F.when(F.lag("month").over(of_title).isNull(), 1).otherwise(0).alias("titles"),
+    )
+    return moved.groupBy("rights_holder", "month").agg(
+        F.sum("titles").alias("titles"),
+        F.sum("payment_owed").alias("owed_to_date"),
+        F.sum("unrecouped").alias("unrecouped"),
+    )
+
+
+def month_end_balances(changes: DataFrame) -> DataFrame:
+    """Running totals of ``holder_changes`` at every month end up to the latest month of all.
+
+    A quiet month repeats the position before it. ``changes`` is read twice, so pass a stored table.
+    """
+    last = F.lit(changes.agg(F.max("month")).first()[0]).cast("date")
+    months = Window.partitionBy("rights_holder").orderBy("month")
+    so_far = months.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.add_months(F.lead("month").over(months), -1), last)
+    totals = [F.sum(c).over(so_far).alias(c) for c in ("titles", "owed_to_date", "unrecouped")]
+    return changes.select("rights_holder", "month", until.alias("until"), *totals).select(
+        "rights_holder",
+        F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("month"),
+        "titles",
+        "owed_to_date",
+        "unrecouped",
+    )
+
+
+def payment_restatements(accruals: DataFrame, costs: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Payments that changed after they were first stated, as sale lines arrived in later reports.
+
+    A month is first stated from the lines reported by then. A line counts from the later of its
+    sale month and its report month on, so one running sum over these months gives the balance
+    known at each statement, and taking off what the month itself had reported in time gives
+    the balance before it. Costs, and lines whose file names no month, count from their own month on.
+    """
+    lines = accruals.select(*LEDGER_KEY, "month", report_month(F.col("report_file")).alias("reported"), F.col("royalty").alias("amount"))
+    charges = costs.select(*LEDGER_KEY, "month", F.lit(None).cast("date").alias("reported"), F.col("recoupable").alias("amount"))
+    summed = (
+        lines.unionByName(charges)
+        .dropna(subset=[*LEDGER_KEY, "month"])
+        .withColumn("known_from", F.greatest("month", "reported"))
+        .groupBy(*LEDGER_KEY, "month", "known_from")
+        .agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"))
+    )
+    in_time = F.col("known_from") == F.col("month")
+    nothing = F.lit(0.0)
+    own = F.struct(
+        "month",
+        F.lit(True).alias("booked"),
+        in_time.alias("stated"),
+        F.col("amount").alias("total"),
+        F.when(in_time, F.col("amount")).otherwise(nothing).alias("in_time"),
+        nothing.alias("known"),
+    )
+    arrival = F.struct(
+        F.col("known_from").alias("month"),
+        F.lit(False).alias("booked"),
+        F.lit(False).alias("stated"),
+        nothing.alias("total"),
+        nothing.alias("in_time"),
+        F.col("amount").alias("known"),
+    )
+    months = (
+        summed.select(*LEDGER_KEY, F.explode(F.array(own, arrival)).alias("at"))
+        .select(*LEDGER_KEY, "at.*")
+        .groupBy(*LEDGER_KEY, "month")
+        .agg(F.bool_or("booked").alias("booked"), F.bool_or("stated").alias("stated"), *[F.sum(c).alias(c) for c in ("total", "in_time", "known")])
+    )
+    of_title = Window.partitionBy(*LEDGER_KEY).orderBy("month")
+    so_far = of_title.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    balance, known = F.sum("total").over(so_far), F.sum("known").over(so_far)
+
+    def owed(amount: Column) -> Column:
+        return F.greatest(amount, nothing)
+
+    return (
+        months.withColumn("balance", balance)
+        .withColumn("known", known)
+        .select(
+            *LEDGER_KEY,
+            "month",
+            "booked",
+            F.when(F.col("stated"), owed(F.col("known")) - owed(F.col("known") - F.col("in_time"))).alias("first_stated"),
+            (owed(F.col("balance")) - owed(F.col("balance") - F.col("total"))).alias("payment_owed"),
+        )
+        .withColumn("difference", F.col("payment_owed") - F.coalesce("first_stated", nothing))
+        .filter(F.col("booked") & (F.abs("difference") > tolerance))
+        .drop("booked")
+    )
+
+
 def clawbacks(payments: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Ledger months in which a late cost or refund makes the payment owed negative."""
     return payments.filter(F.col("payment_owed") < -tolerance)

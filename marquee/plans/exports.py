@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.operators import feeds
+from marquee.operators.reports import holder_monthly_statement
 from marquee.plans.royalty import RoyaltyPipeline, write_table
 from marquee.session import run_dir
 from marquee.sources.staging import staged
@@ -29,17 +30,27 @@ def partitioned_report_export(spark: SparkSession, folder: str) -> DataFrame:
     return export_partitioned(report, f"{run_dir(spark, 'accrual_export')}/accrual", "month")
 
 
-def holder_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The Accrual report as one workbook per rights holder; returns (rights_holder, rows).
+def export_per_holder(report: DataFrame, folder: str) -> DataFrame:
+    """Write ``report`` as one workbook per rights holder, in month order.
 
-    The workbooks are written by this call. The manifest is stored beside them, so reading it
-    doesn't write them again.
+    Returns (rights_holder, rows). The workbooks are written by this call. The manifest is stored
+    beside them, so reading it doesn't write them again.
     """
-    report = RoyaltyPipeline(spark, folder).accrual_report
-    out = run_dir(spark, "holder_workbooks")
     columns = [(c, c) for c in report.columns]
-    manifest = write_workbooks(report, f"{out}/books", "rights_holder", columns, order_by=["month"])
-    return write_table(manifest.select(F.col("key").alias("rights_holder"), "rows"), f"{out}/manifest")
+    manifest = write_workbooks(report, f"{folder}/books", "rights_holder", columns, order_by=["month"])
+    return write_table(manifest.select(F.col("key").alias("rights_holder"), "rows"), f"{folder}/manifest")
+
+
+def holder_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The Accrual report as one workbook per rights holder."""
+    return export_per_holder(RoyaltyPipeline(spark, folder).accrual_report, run_dir(spark, "holder_workbooks"))
+
+
+def holder_statement_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly statement as one workbook per rights holder; an undated cost fails it first."""
+    run = RoyaltyPipeline(spark, folder)
+    run.check_cost_dates()
+    return export_per_holder(holder_monthly_statement(run.payments), run_dir(spark, "holder_statements"))
 
 
 def stage_sales(spark: SparkSession, folder: str, stage_path: str, reuse: bool) -> DataFrame:

@@ -400,4 +400,20 @@ def invalid_cost_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 def accrual_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     run = RoyaltyPipeline(spark, folder)
-    return audits.accrual_ledger_reconciliation(run.accrual_report, run.monthly_ledger)
+    return audits.accrual_ledger_reconciliation(run.accruals, run.costs)
+
+
+def unreported_payments(spark: SparkSession, folder: str) -> DataFrame:
+    run = RoyaltyPipeline(spark, folder)
+    return audits.unreported_payments(run.payments, run.lookups.rates)
+
+
+def holder_month_end_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rights holder's position at every month end; monthly changes are stored on the way."""
+    changes = reports.holder_changes(RoyaltyPipeline(spark, folder).payments)
+    return reports.month_end_balances(write_table(changes, f"{run_dir(spark, 'holder_month_end_balances')}/changes"))
+
+
+def payment_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    run = RoyaltyPipeline(spark, folder)
+    return reports.payment_restatements(run.accruals, run.costs)

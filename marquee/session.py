@@ -43,6 +43,13 @@ def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def complete_tables(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write was committed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [str(status.getPath().getParent().toString()) for status in fs.globStatus(path) or []]
+
+
 _SHIPPED: set[str] = set()
 
 

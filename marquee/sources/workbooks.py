@@ -6,10 +6,10 @@ Spark has no workbook format, so both directions run inside tasks:
   every group into its own workbook through ``mapInPandas``; a writer holds one Arrow batch
   at a time, never a whole group. It returns a manifest of the files and row counts.
 * ``read_workbooks`` lists a folder with the ``binaryFile`` source and decodes each file in
-  the task that reads it, typing cells by a declared schema. A workbook is not splittable
-  (and a sheet holds at most 1,048,576 rows), so parallelism comes from many files.
+  the task that reads it, typing cells by a declared schema. A workbook is not splittable,
+  so parallelism comes from many files.
 
-Only the subset needed for report files is handled: one sheet, header in row one, inline
+Only the subset needed for report files is handled: tables with the header in row one, inline
 and shared strings, numbers, booleans, cached formula values, sparse (blank) cells, and
 date serials. Files go through ``pyarrow.fs``, so local paths, HDFS and object stores work.
 """
@@ -54,29 +54,17 @@ _NS = {"m": MAIN_NS}
 # Built-in number formats that display dates or times.
 DATE_FORMATS = set(range(14, 23)) | set(range(45, 48))
 
-_CONTENT_TYPES = (
-    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-    '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
-    '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-    '<Default Extension="xml" ContentType="application/xml"/>'
-    '<Override PartName="/xl/workbook.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
-    '<Override PartName="/xl/worksheets/sheet1.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
-    '<Override PartName="/xl/styles.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.styles+xml"/>'
-    "</Types>"
-)
+# Rows that a sheet holds at most, its header included.
+MAX_SHEET_ROWS = 1_048_576
+
+_XML = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+_PART = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 _ROOT_RELS = (
     '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
     f'<Relationships xmlns="{PKG_REL_NS}">'
     '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/officeDocument" Target="xl/workbook.xml"/>'
     "</Relationships>"
 )
-_WORKBOOK_RELS = (
-    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-    f'<Relationships xmlns="{PKG_REL_NS}">'
-    '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" Target="worksheets/sheet1.xml"/>'
-    '<Relationship Id="rId2" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/styles" Target="styles.xml"/>'
-    "</Relationships>"
-)
 # Cell styles: 0 general, 1 date and time (format 22), 2 date only (format 14).
 _STYLES = (
     '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
@@ -163,53 +151,78 @@ def _cell(ref: str, value) -> str:
 
 
 class WorkbookWriter:
-    """Streams rows into a one-sheet workbook written to ``path``."""
+    """Streams rows into a workbook written to ``path``.
+
+    Rows that no longer fit the sheet go on in further ones, named ``<sheet> (2)`` and so on, each
+    with the header in row one.
+    """
 
-    def __init__(self, path: str, headers: list[str], sheet: str = "Sheet1"):
+    def __init__(self, path: str, headers: list[str], sheet: str = "Sheet1", max_rows: int = MAX_SHEET_ROWS):
         filesystem, target = pafs.FileSystem.from_uri(path)
         parent = target.rsplit("/", 1)[0]
         if parent:
             filesystem.create_dir(parent, recursive=True)
         self._out = filesystem.open_output_stream(target)
         self._zip = zipfile.ZipFile(self._out, "w", zipfile.ZIP_DEFLATED)
-        self._zip.writestr("[Content_Types].xml", _CONTENT_TYPES)
-        self._zip.writestr("_rels/.rels", _ROOT_RELS)
-        self._zip.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
-        self._zip.writestr("xl/styles.xml", _STYLES)
-        self._zip.writestr(
-            "xl/workbook.xml",
-            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-            f'<workbook xmlns="{MAIN_NS}" xmlns:r="{REL_NS}"><sheets>'
-            f'<sheet name="{escape(sheet)}" sheetId="1" r:id="rId1"/></sheets></workbook>',
-        )
-        self._sheet = self._zip.open("xl/worksheets/sheet1.xml", "w", force_zip64=True)
-        self._put(
-            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-            f'<worksheet xmlns="{MAIN_NS}"><sheetData>'
-        )
+        self._headers, self._name, self._max_rows = headers, sheet, max_rows
         self._letters = [_column_letters(i) for i in range(len(headers))]
-        self.rows = 0
-        self._row(headers)
+        self._sheets = self.rows = 0
+        self._open_sheet()
+
+    def _open_sheet(self) -> None:
+        self._sheets += 1
+        self._sheet = self._zip.open(f"xl/worksheets/sheet{self._sheets}.xml", "w", force_zip64=True)
+        self._put(f'{_XML}<worksheet xmlns="{MAIN_NS}"><sheetData>')
+        self._line = 0
+        self._row(self._headers)
+
+    def _close_sheet(self) -> None:
+        self._put("</sheetData></worksheet>")
+        self._sheet.close()
 
     def _put(self, text: str) -> None:
         self._sheet.write(text.encode("utf-8"))
 
     def _row(self, values) -> None:
-        n = self.rows + 1
-        cells = "".join(_cell(f"{col}{n}", v) for col, v in zip(self._letters, values))
-        self._put(f'<row r="{n}">{cells}</row>')
-        self.rows += 1
+        self._line += 1
+        cells = "".join(_cell(f"{col}{self._line}", v) for col, v in zip(self._letters, values))
+        self._put(f'<row r="{self._line}">{cells}</row>')
 
     def append(self, values) -> None:
+        if self._line >= self._max_rows:
+            self._close_sheet()
+            self._open_sheet()
         self._row(values)
+        self.rows += 1
 
     def close(self) -> int:
         """Finish the file; returns the number of data rows written."""
-        self._put("</sheetData></worksheet>")
-        self._sheet.close()
+        self._close_sheet()
+        numbers = range(1, self._sheets + 1)
+        types = "".join(f'<Override PartName="/xl/worksheets/sheet{n}.xml" ContentType="{_PART}.worksheet+xml"/>' for n in numbers)
+        links = "".join(f'<Relationship Id="rId{n}" Type="{REL_NS}/worksheet" Target="worksheets/sheet{n}.xml"/>' for n in numbers)
+        sheets = "".join(f'<sheet name="{escape(_sheet_name(self._name, n))}" sheetId="{n}" r:id="rId{n}"/>' for n in numbers)
+        parts = {
+            "[Content_Types].xml": '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+            '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+            '<Default Extension="xml" ContentType="application/xml"/>'
+            f'<Override PartName="/xl/workbook.xml" ContentType="{_PART}.sheet.main+xml"/>{types}'
+            f'<Override PartName="/xl/styles.xml" ContentType="{_PART}.styles+xml"/></Types>',
+            "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{PKG_REL_NS}">{links}'
+            f'<Relationship Id="rId{self._sheets + 1}" Type="{REL_NS}/styles" Target="styles.xml"/></Relationships>',
+            "xl/workbook.xml": f'<workbook xmlns="{MAIN_NS}" xmlns:r="{REL_NS}"><sheets>{sheets}</sheets></workbook>',
+        }
+        for name, text in parts.items():
+            self._zip.writestr(name, _XML + text)
+        self._zip.writestr("_rels/.rels", _ROOT_RELS)
+        self._zip.writestr("xl/styles.xml", _STYLES)
         self._zip.close()
         self._out.close()
-        return self.rows - 1
+        return self.rows
+
+
+def _sheet_name(name: str, number: int) -> str:
+    return name if number == 1 else f"{name} ({number})"
 
 
 def safe_file_name(key: str | None) -> str:
@@ -227,13 +240,14 @@ def write_workbooks(
     columns: list[tuple[str, str]],
     name_of: str = "hashed",
     order_by: list[str] | None = None,
+    max_rows: int = MAX_SHEET_ROWS,
 ) -> DataFrame:
     """Write one workbook per distinct ``split_by`` value under ``root``.
 
     ``columns`` lists (column, header) pairs in sheet order. With ``name_of="hashed"`` the
     file is named from the key by ``safe_file_name``; with ``name_of="key"`` the key itself
     is the relative path of the file (for keys that already are file names). Rows of a
-    group are written in ``order_by`` order. Returns (key, file, rows) per workbook.
+    group are written in ``order_by`` order, on further sheets beyond ``max_rows``. Returns (key, file, rows) per workbook.
     """
     ship_package(df.sparkSession)
     root = root.rstrip("/")
@@ -252,7 +266,7 @@ def write_workbooks(
                     if writer is not None:
                         done.append((current, file_name, writer.close()))
                     file_name = str(key) if name_of == "key" else safe_file_name(key)
-                    writer = WorkbookWriter(f"{root}/{file_name}", headers)
+                    writer = WorkbookWriter(f"{root}/{file_name}", headers, max_rows=max_rows)
                     current = key
                 writer.append(row)
         if writer is not None:
@@ -275,16 +289,12 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     return out
 
 
-def _first_sheet_path(book: zipfile.ZipFile) -> str:
-    workbook = ET.fromstring(book.read("xl/workbook.xml"))
-    sheet = workbook.find("m:sheets/m:sheet", _NS)
-    rid = sheet.get(f"{{{REL_NS}}}id")
-    rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-    for rel in rels:
-        if rel.get("Id") == rid:
-            target = rel.get("Target").lstrip("/")
-            return target if target.startswith("xl/") else f"xl/{target}"
-    return "xl/worksheets/sheet1.xml"
+def _sheet_paths(book: zipfile.ZipFile) -> dict[str, str]:
+    """Name and path of every sheet, in workbook order."""
+    targets = {rel.get("Id"): rel.get("Target").lstrip("/") for rel in ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))}
+    sheets = ET.fromstring(book.read("xl/workbook.xml")).iterfind("m:sheets/m:sheet", _NS)
+    paths = {sheet.get("name"): targets[sheet.get(f"{{{REL_NS}}}id")] for sheet in sheets}
+    return {name: path if path.startswith("xl/") else f"xl/{path}" for name, path in paths.items()}
 
 
 def _date_styles(book: zipfile.ZipFile) -> set[int]:
@@ -338,17 +348,44 @@ def _convert(raw, kind: str, dtype):
     return raw
 
 
-def parse_workbook(data: bytes, schema: StructType, headers: dict[str, str]) -> list[list]:
-    """Rows of the first sheet, typed by ``schema``; ``headers`` maps header to field."""
+def parse_workbook(
+    data: bytes,
+    schema: StructType,
+    headers: dict[str, str],
+    sheet: str | None = None,
+    strict: bool = False,
+    max_rows: int = MAX_SHEET_ROWS,
+) -> list[list]:
+    """Rows of a sheet (the first unless named), typed by ``schema``.
+
+    ``headers`` maps header to field. A full sheet goes on in ``<sheet> (2)`` and so on, if the
+    workbook has it. A named sheet that is missing raises, and with ``strict`` so does a missing header.
+    """
     book = zipfile.ZipFile(io.BytesIO(data))
-    strings = _shared_strings(book)
+    strings, paths = _shared_strings(book), _sheet_paths(book)
+    name = next(iter(paths)) if sheet is None else sheet
+    if name not in paths:
+        raise ValueError(f"the workbook has no sheet {name!r}")
+    out, number, full = [], 1, True
+    while full and _sheet_name(name, number) in paths:
+        rows, lines = _sheet_rows(book, paths[_sheet_name(name, number)], strings, schema, headers, strict)
+        out += rows
+        number, full = number + 1, lines >= max_rows
+    return out
+
+
+def _sheet_rows(
+    book: zipfile.ZipFile, path: str, strings: list[str], schema: StructType, headers: dict[str, str], strict: bool
+) -> tuple[list[list], int]:
+    """Typed data rows of one sheet, and how many rows it has with its header."""
     fields = {f.name: f.dataType for f in schema.fields}
     position: dict[int, str] | None = None
-    out = []
-    with book.open(_first_sheet_path(book)) as sheet:
+    out, lines = [], 0
+    with book.open(path) as sheet:
         for _, elem in ET.iterparse(sheet):
             if elem.tag != f"{{{MAIN_NS}}}row":
                 continue
+            lines += 1
             cells = {}
             for c in elem.iterfind("m:c", _NS):
                 col = _column_index(c.get("r", "A"))
@@ -376,6 +413,9 @@ def parse_workbook(data: bytes, schema: StructType, headers: dict[str, str]) ->
                     for col, (text, _) in cells.items()
                     if text is not None and text in headers
                 }
+                absent = [text for text, field in headers.items() if field not in position.values()]
+                if strict and absent:
+                    raise ValueError(f"the sheet has no column {', '.join(absent)}")
                 continue
             row = {name: None for name in fields}
             for col, name in position.items():
@@ -383,7 +423,7 @@ def parse_workbook(data: bytes, schema: StructType, headers: dict[str, str]) ->
                     raw, kind = cells[col]
                     row[name] = _convert(raw, kind, fields[name])
             out.append([row[name] for name in fields])
-    return out
+    return out, lines
 
 
 def read_workbooks(
@@ -391,11 +431,16 @@ def read_workbooks(
     root: str,
     schema: StructType,
     headers: dict[str, str],
+    sheet: str | None = None,
+    strict: bool = False,
+    max_rows: int = MAX_SHEET_ROWS,
 ) -> DataFrame:
     """Read every ``.xlsx`` under ``root`` (recursively) into ``schema`` columns.
 
     ``headers`` maps each header text to a field of ``schema``. Adds ``source_file`` (the
-    file's path relative to ``root``) and ``row_seq`` (1-based data row in its sheet).
+    file's path relative to ``root``) and ``row_seq`` (1-based data row in its sheet,
+    counted on through further sheets). ``sheet`` names the sheet to read, by default the first; see
+    ``parse_workbook`` for ``strict`` and ``max_rows``.
     """
     ship_package(spark)
     root_path = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/+", "/", root.rstrip("/"))
@@ -416,7 +461,7 @@ def read_workbooks(
             for path, content in zip(pdf["path"], pdf["content"]):
                 local = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/+", "/", path)
                 rel = local.split(root_path, 1)[-1].lstrip("/")
-                rows = parse_workbook(bytes(content), schema, headers)
+                rows = parse_workbook(bytes(content), schema, headers, sheet, strict, max_rows)
                 frame = pd.DataFrame(rows, columns=[f.name for f in schema.fields])
                 frame["source_file"] = rel
                 frame["row_seq"] = range(1, len(rows) + 1)

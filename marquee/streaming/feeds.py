@@ -7,12 +7,12 @@ unchanged, and write with a checkpoint so that a stopped job resumes where it le
 * Parquet sinks keep a commit log next to the data, so a replayed micro-batch never lands
   twice and readers only see committed files.
 * The Accrual report is an aggregate kept in the state store; each micro-batch's changed
-  rows are written under their batch id, replacing that batch's folder if it is replayed,
-  and the report is the latest row per key.
+  rows are written under their batch id, and the report is the latest committed row per key.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee import schemas
 from marquee.operators import contracts, enrich, feeds, reports
+from marquee.session import complete_tables
 from marquee.sources.tables import read_lookups
 
 
@@ -62,21 +63,21 @@ def _start(df: DataFrame, path: str, checkpoint: str, mode: str = "append") -> S
 
 
 def ingest_feeds(
-    spark: SparkSession, landing: Landing, table: str, checkpoint: str
+    spark: SparkSession, landing: Landing, table: str, checkpoint: str, files_per_batch: int = 50
 ) -> StreamingQuery:
     """Append every arriving report line, converted, to the common sales table."""
-    return _start(feed_stream(spark, landing), table, checkpoint)
+    return _start(feed_stream(spark, landing, files_per_batch), table, checkpoint)
 
 
 def track_providers(
-    spark: SparkSession, landing: Landing, table: str, checkpoint: str
+    spark: SparkSession, landing: Landing, table: str, checkpoint: str, files_per_batch: int = 50
 ) -> StreamingQuery:
     """Append each provider name the first time it is seen.
 
     The set of names seen so far lives in the state store; it grows with the number of
     distinct providers, not with the sales.
     """
-    providers = feed_stream(spark, landing).select("provider").dropDuplicates(["provider"])
+    providers = feed_stream(spark, landing, files_per_batch).select("provider").dropDuplicates(["provider"])
     return _start(providers, table, checkpoint)
 
 
@@ -86,9 +87,10 @@ def audit_metadata(
     titles: DataFrame,
     table: str,
     checkpoint: str,
+    files_per_batch: int = 50,
 ) -> StreamingQuery:
     """Append every cleaned sale whose vendor id has no contract row (static contracts)."""
-    clean = feeds.clean_sales(feed_stream(spark, landing))
+    clean = feeds.clean_sales(feed_stream(spark, landing, files_per_batch))
     known = titles.select(F.col("vendor_identifier").alias("vendor_id")).distinct()
     flagged = clean.join(known, "vendor_id", "left_anti").select(
         "feed", "report_file", "report_row", "vendor_id"
@@ -102,14 +104,16 @@ def maintain_accrual(
     lookup_folder: str,
     table: str,
     checkpoint: str,
+    files_per_batch: int = 50,
 ) -> StreamingQuery:
     """Keep the Accrual report current as sales arrive, pricing them with static lookups.
 
     Late lines update the month of their sale. Each micro-batch writes the report rows it
-    changed to ``table/batch=<id>``; ``read_accrual`` takes the latest row of every key.
+    changed under ``table/batch=<id>``; ``read_accrual`` takes the latest row of every key. A
+    replayed batch writes the same rows to a folder of its own, so readers never miss any.
     """
     lookups = read_lookups(spark, lookup_folder)
-    periods = feeds.with_period(feeds.clean_sales(feed_stream(spark, landing)))
+    periods = feeds.with_period(feeds.clean_sales(feed_stream(spark, landing, files_per_batch)))
     located = enrich.attach_region(periods, lookups.regions)
     contracted = enrich.attach_contract(located, contracts.contract_terms(lookups.titles))
     priced = enrich.split_royalty(
@@ -122,7 +126,7 @@ def maintain_accrual(
     report = reports.accrual_report(priced)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        batch.write.parquet(f"{table}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     return (
         report.writeStream.outputMode("update")
@@ -135,7 +139,7 @@ def maintain_accrual(
 
 def read_accrual(spark: SparkSession, table: str) -> DataFrame:
     """The Accrual report kept by ``maintain_accrual``: the latest row of every key."""
-    log = spark.read.parquet(table)
+    log = spark.read.option("basePath", table).parquet(*complete_tables(spark, f"{table}/batch=*/attempt=*"))
     amounts = F.struct(*[F.col(c) for c in reports.ACCRUAL_AMOUNTS])
     latest = log.groupBy(*reports.ACCRUAL_KEY).agg(
         F.max_by(amounts, "batch").alias("a")

@@ -3,7 +3,7 @@
 Each batch (some report files and some cost entries) is priced and summed per ledger key
 and month, and that contribution is stored under the batch's id; storing a batch again
 replaces its contribution, so rerunning a batch changes nothing. The keys the batch
-touches are then recomputed from all stored contributions (a later month's balance and
+touches, or touched before it was corrected, are then recomputed from all stored contributions (a later month's balance and
 payment move when an earlier month changes), and the ledger table is rewritten as a new
 version: untouched keys are carried over, touched keys replaced. Readers take the newest
 complete version.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import contracts, enrich, feeds, ledger
 from marquee.operators.ledger import LEDGER_KEY
-from marquee.session import hadoop_path_exists
+from marquee.session import complete_tables, hadoop_path_exists
 from marquee.sources.tables import Lookups
 
 MONTHLY_KEY = [*LEDGER_KEY, "month"]
@@ -43,18 +43,7 @@ def batch_contribution(sales: DataFrame, costs: DataFrame, lookups: Lookups) ->
 
 
 def _versions(spark: SparkSession, table: str) -> list[int]:
-    root = f"{table}/ledger"
-    if not hadoop_path_exists(spark, root):
-        return []
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+    return sorted(int(path.rsplit("=", 1)[1]) for path in complete_tables(spark, f"{table}/ledger/v=*"))
 
 
 def read_ledger(spark: SparkSession, table: str) -> DataFrame | None:
@@ -75,9 +64,16 @@ def upsert_batch(
 ) -> DataFrame:
     """Merge one batch into the stored ledger under ``table`` and return the new ledger."""
     contribution = batch_contribution(sales, costs, lookups)
-    contribution.write.mode("overwrite").parquet(f"{table}/contributions/batch={batch_id}")
+    path, replaced = f"{table}/contributions/batch={batch_id}", f"{table}/replaced/batch={batch_id}"
+    if hadoop_path_exists(spark, f"{path}/_SUCCESS"):
+        # A corrected batch may no longer have a key, whose ledger rows must change all the same.
+        spark.read.parquet(path).select(*LEDGER_KEY).distinct().write.mode("append").parquet(replaced)
+    contribution.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(f"{table}/contributions")
-    touched = stored.filter(F.col("batch") == batch_id).select(*LEDGER_KEY).distinct()
+    touched = spark.read.parquet(path).select(*LEDGER_KEY)
+    if hadoop_path_exists(spark, replaced):
+        touched = touched.union(spark.read.parquet(replaced).select(*LEDGER_KEY))
+    touched = touched.distinct()
     relevant = stored.join(touched, LEDGER_KEY, "left_semi")
     monthly = relevant.groupBy(*MONTHLY_KEY).agg(
         F.coalesce(F.sum("recoupable"), F.lit(0.0)).alias("recoupable"),

@@ -74,3 +74,28 @@ def test_partitioned_export(spark, sf001):
     back = spark.read.schema(report.schema).parquet(f"{root}/a")
     assert back.count() == report.count()
     assert back.select(F.min("month")).first()[0] == report.select(F.min("month")).first()[0]
+
+
+def test_workbook_goes_on_in_further_sheets(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df = spark.range(11).selectExpr("'h' as holder", "id")
+    columns = [("holder", "Holder"), ("id", "Id")]
+    assert write_workbooks(df, root, "holder", columns, order_by=["id"], max_rows=5).first()["rows"] == 11
+    headers = {"Holder": "holder", "Id": "id"}
+    back = read_workbooks(spark, root, df.schema, headers, max_rows=5).orderBy("row_seq").collect()
+    assert [(r["id"], r["row_seq"]) for r in back] == [(i, i + 1) for i in range(11)]
+    second = read_workbooks(spark, root, df.schema, headers, sheet="Sheet1 (2)", strict=True).collect()
+    assert sorted(r["id"] for r in second) == [4, 5, 6, 7]
+    with pytest.raises(Exception, match="no sheet 'Titles'"):
+        read_workbooks(spark, root, df.schema, headers, sheet="Titles").collect()
+    with pytest.raises(Exception, match="no column Other"):
+        read_workbooks(spark, root, df.schema, {"Holder": "holder", "Other": "id"}, strict=True).collect()
+
+
+def test_holder_statements_read_back(spark, sf001):
+    manifest = exports.holder_statement_workbooks(spark, sf001)
+    folder = os.path.dirname(manifest.inputFiles()[0].removeprefix("file://")).removesuffix("/manifest")
+    statement = royalty.holder_monthly_statement(spark, sf001)
+    back = read_workbooks(spark, f"{folder}/books", statement.schema, {c: c for c in statement.columns})
+    assert_same_bag(spark_pandas(back.drop("source_file", "row_seq")), spark_pandas(statement))
+    assert manifest.agg(F.sum("rows")).first()[0] == statement.count()

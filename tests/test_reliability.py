@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.operators import ledger, market
 from marquee.plans import market as market_plans
 from marquee.plans import royalty
 from marquee.sources.workbooks import _escaped, _plain
+from marquee.sources.tables import read_lookups
+from marquee.streaming.ledger import upsert_batch
+from tests.compare import assert_same_bag, spark_pandas
 from tests.tables import write_tables
 
 
@@ -58,3 +63,14 @@ def test_contract_join_does_not_depend_on_broadcasts(spark, sf001):
 @pytest.mark.parametrize("text", ["x\ry", "x\r\ny", "\x01z", "_x000D_", "_x005F_x000D_", "a_b", "plain"])
 def test_workbook_text_is_kept(text):
     assert _plain(_escaped(text)) == text and "\r" not in _escaped(text)
+
+
+def test_corrected_batch_takes_its_old_rows_back(spark, sf001):
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lookups, sales = read_lookups(spark, sf001), royalty.ingest_sales_feeds(spark, sf001)
+    none = lookups.costs.limit(0)
+    kept = sales.where(F.crc32("vendor_id") % 2 == 0)
+    upsert_batch(spark, table, "first", sales, none, lookups)
+    corrected = upsert_batch(spark, table, "first", kept, none, lookups)
+    fresh = upsert_batch(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "first", kept, none, lookups)
+    assert_same_bag(spark_pandas(corrected), spark_pandas(fresh))
