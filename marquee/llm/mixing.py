@@ -146,15 +146,21 @@ def _last_tick(entries: DataFrame, budget: int) -> int:
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as the mix takes it, columns unchanged."""
+    """The mix itself: each row of ``docs`` as often as the mix takes it, columns unchanged.
+
+    Rows that repeat a ``doc_id`` in one source are taken equally often, those in different sources
+    as often as each source needs. Texts without words are left out.
+    """
     taken = (
         mix_sources(docs, weights)
         .where("copies > 0")
-        .select(F.col("doc_id").alias("_taken_id"), F.col("copies").alias("_copies"))
+        .select(F.col("doc_id").alias("_taken_id"), F.col("source").alias("_taken_source"), F.col("copies").alias("_copies"))
         .distinct()
     )
+    same = F.col("doc_id").eqNullSafe(F.col("_taken_id")) & F.col("source").eqNullSafe(F.col("_taken_source"))
     return (
-        docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken_id")))
+        docs.where(F.col("text").rlike(WORD))
+        .join(taken, same)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .select(*docs.columns)
     )

@@ -102,6 +102,20 @@ def close_pairs(prints: DataFrame, distance: int = MAX_DISTANCE, group_limit: in
     return pairs.distinct()
 
 
+def _with_components(docs: DataFrame, shingle_words: int, distance: int, keep: tuple[str, ...]) -> DataFrame:
+    """The columns ``keep`` of ``docs``, ``simhash``, ``root`` (one per component) and ``component_id``."""
+    hashed = stage(add_simhash(docs, shingle_words, keep), "simhash")
+    classes = hashed.groupBy("simhash").agg(F.min("doc_id").alias("first"))
+    pairs = close_pairs(classes.select("simhash"), distance)
+    roots = smallest_reachable(pairs)
+    merged = stage(
+        classes.join(roots, classes.simhash == roots.node, "left").select("simhash", "first", F.coalesce("root", "simhash").alias("root")),
+        "simhash",
+    )
+    named = merged.join(merged.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("simhash", "root", "component_id")
+    return hashed.join(named, "simhash")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id, simhash, component_id`` for each row of ``docs`` (``doc_id``, ``text``).
 
@@ -110,22 +124,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
     fingerprint 0 and are linked like any other. A null ``doc_id`` never names a component unless
     all its members' ids are null.
     """
-    hashed = stage(add_simhash(docs, shingle_words), "simhash")
-    classes = hashed.groupBy("simhash").agg(F.min("doc_id").alias("first"))
-    pairs = close_pairs(classes.select("simhash"), distance)
-    roots = smallest_reachable(pairs)
-    merged = stage(
-        classes.join(roots, classes.simhash == roots.node, "left").select("simhash", "first", F.coalesce("root", "simhash").alias("root")),
-        "simhash",
-    )
-    named = merged.join(merged.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("simhash", "component_id")
-    return hashed.join(named, "simhash").select("doc_id", "simhash", "component_id")
+    return _with_components(docs, shingle_words, distance, ("doc_id",)).select("doc_id", "simhash", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` reduced to one document per component, that with the smallest ``doc_id``.
+    """``docs`` reduced to one row per component, that with the smallest ``doc_id``.
 
-    Columns are unchanged. Of rows that repeat an id, one stays.
+    Columns are unchanged. Null ids come last. Of rows that repeat the smallest id one stays, whether
+    their texts are equal or not; a repeated id never costs another component its row.
     """
-    survivors = near_duplicates(docs, shingle_words, distance).where("doc_id <=> component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(survivors, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    # Ids may repeat with other texts, so a row is known by its id and a hash of its text.
+    row = F.struct("doc_id", F.xxhash64("text").alias("hash"))
+    members = _with_components(docs.select("doc_id", "text", row.alias("_row")), shingle_words, distance, ("doc_id", "_row"))
+    survivors = members.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "_row")).alias("least")).select("least._row")
+    return docs.withColumn("_row", row).join(survivors, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)

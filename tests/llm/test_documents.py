@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from marquee.llm import bpe, fingerprints, mixing, quality, simhash, substrings, toxicity
@@ -62,6 +63,26 @@ def test_near_duplicates(docs, texts):
     assert found == {i: (prints[i], roots[i]) for i in prints}
 
 
+def test_one_row_stays_of_each_component(spark):
+    """Ids repeat, with equal and with other texts, and some are null."""
+    a, b, c = prose(1, 80), prose(2, 80), prose(3, 80)
+    rows = [(5, a), (5, a), (5, b), (3, b), (7, a), (None, a), (None, c), (None, c), (None, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("root", F.lit("x")).repartition(3)
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted([(5, a), (3, b), (0, c), (9, "")])
+
+
+def test_mixed_rows_that_share_an_id(spark):
+    rows = [(i % 7, f"s{i % 3}", prose(i, 20 + i)) for i in range(42)] + [(1, "s1", " "), (None, None, prose(50, 30)), (2, "s0", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(3)
+    expected = Counter()
+    for r in mixing.mix_sources(docs).collect():
+        expected[r["doc_id"], r["source"]] += r["copies"]
+    found = Counter((r["doc_id"], r["source"]) for r in mixing.mixed_documents(docs).collect())
+    assert found == +expected and max(found.values()) > 1
+
+
 def test_close_pairs_in_crowded_blocks(spark):
     """Fingerprints that agree in most bits, so that groups are split again and again."""
     rng = np.random.default_rng(5)
