@@ -6,9 +6,9 @@ compared without case or accents, and anything else inside a word is skipped. Si
 are read as one spelled-out word.
 
 The machine is trained on labelled sentences. A sentence that also occurs in a harmless document is
-harmless, and words that set toxic sentences apart become examples. Some examples are landmarks
-(Nyström's method): a word's features are its kernel values with these, so that training and scoring
-cost the same per word however many examples there are.
+harmless, and words that set toxic sentences apart become examples. A word's features are its kernel
+values with landmarks: every toxic example, so that none is forgotten, and every harmless example that
+resembles one, so that tolerance for altered insults doesn't reach common words spelled like them.
 """
 
 from __future__ import annotations
@@ -28,31 +28,35 @@ from marquee.llm.quality import labelled_sample
 
 #: Labelled documents used for training: those whose ids hash lowest.
 SAMPLE_ROWS = 10_000
-#: Example words taken from sentences of each kind, and landmarks among the toxic ones.
-TOXIC_WORDS, HARMLESS_WORDS = 3_000, 12_000
-LANDMARKS = 128
+#: Harmless example words: the most common ones. Toxic examples are all taken.
+HARMLESS_WORDS = 40_000
 CHANCE_WORDS = 30
+#: Pairs of words and landmarks compared at once.
+CELLS = 2_000_000
 #: No word counts for more contexts than this, however common it is.
 MOST_CONTEXTS = 20
-COST = 2_000.0
+COST = 1_000_000.0
 DECAY = 0.6
 SHARPNESS = 5.0
 #: Share of common triples from which on two words are alike at all.
 NEAREST = 0.5
 REACH = 5
-#: Codes of letters: a start mark, a to z, and a few that other letters share; 0 is none.
-LETTERS = 41
+#: Codes of letters: a start mark, a to z, a few that other letters share, and an end mark; 0 is none.
+END = 41
+LETTERS = END + 1
 _SPELLED = re.compile(r"(?<!\S)\w(?:[ ]\w){2,}(?!\S)")
 EDGES = ".,;:!?()[]{}<>\"'`*_~#$%&|-"
 _SENTENCE = r"[.!?\n]+"
 
 
 def letter_codes(word: str) -> list[int]:
-    """A start mark and a code per letter, case aside; what isn't a letter is left out."""
+    """A code per letter, case aside, between two start and two end marks; what isn't a letter is left out."""
     word = word.lower()
     if word.isascii():
-        return [1] + [c - 95 for c in word.encode() if 97 <= c <= 122]
-    return [1] + [ord(c) - 95 if "a" <= c <= "z" else 28 + ord(c) % 13 for c in word if c.isalpha()]
+        codes = [c - 95 for c in word.encode() if 97 <= c <= 122]
+    else:
+        codes = [ord(c) - 95 if "a" <= c <= "z" else 28 + ord(c) % 13 for c in word if c.isalpha()]
+    return [1, 1, *codes, END, END] if codes else []
 
 
 def _steps() -> list[tuple[int, int, float]]:
@@ -81,35 +85,44 @@ def _size(lengths: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(sum(w * w * np.maximum(lengths - c, 0) for _, c, w in _steps()), 1.0))
 
 
-def _exact_size(table: np.ndarray) -> float:
-    """The size of one word, with the weights of equal triples added up first."""
-    summed: dict[int, float] = {}
+def _exact_sizes(table: np.ndarray) -> np.ndarray:
+    """The sizes of words, with the weights of equal triples added up first."""
+    pairs, weights = [], []
     for triples, weight in _triples(table):
-        for triple in triples[triples > 0].tolist():
-            summed[triple] = summed.get(triple, 0.0) + weight
-    return sum(w * w for w in summed.values()) ** 0.5 or 1.0
+        word, place = np.nonzero(triples)
+        pairs.append(word * LETTERS**3 + triples[word, place])
+        weights.append(np.full(len(word), weight))
+    pairs = np.concatenate(pairs)
+    order = np.argsort(pairs)
+    heads = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+    summed = np.add.reduceat(np.concatenate(weights)[order], heads)
+    return np.sqrt(np.bincount(pairs[order[heads]] // LETTERS**3, summed**2, len(table)))
 
 
 class Landmarks:
-    """Words that others are compared with, held as the letter triples that occur in them."""
+    """Words that others are compared with, held as lists of the words that each letter triple occurs in."""
 
     def __init__(self, words: list[str]):
-        places = np.zeros((len(words), LETTERS**3), np.float32)
-        for i, word in enumerate(words):
-            table, lengths = _padded([word])
-            for triples, weight in _triples(table):
-                np.add.at(places[i], triples[0][triples[0] > 0], weight)
-            places[i] /= np.sqrt((places[i] ** 2).sum()) or 1
-        used = np.flatnonzero(places.any(0))
-        self.row = np.zeros(LETTERS**3, np.int32)
-        self.row[used] = np.arange(1, len(used) + 1)
-        self.best = places.max(0)
-        self.parts = np.vstack([np.zeros(len(words), np.float32), places[:, used].T])
-
-    def kernel(self, words: list[str]) -> np.ndarray:
-        """Likeness of each word to each landmark, up to 1; 0 for words that have little in common."""
-        out = np.zeros((len(words), self.parts.shape[1]), np.float32)
+        self.many = max(len(words), 1)
+        table, _ = _padded(words)
+        pairs, weights = [], []
+        for triples, weight in _triples(table):
+            word, place = np.nonzero(triples)
+            pairs.append(triples[word, place] * self.many + word)
+            weights.append(np.full(len(word), weight))
+        keys, at = np.unique(np.concatenate(pairs), return_inverse=True)
+        parts = np.bincount(at, np.concatenate(weights), len(keys))
+        triples, self.words = np.divmod(keys, self.many)
+        self.parts = parts / np.sqrt(np.bincount(self.words, parts**2, self.many))[self.words]
+        self.counts = np.bincount(triples, minlength=LETTERS**3)
+        self.starts = np.cumsum(self.counts) - self.counts
+        self.best = np.zeros(LETTERS**3)
+        np.maximum.at(self.best, triples, self.parts)
+
+    def kernel(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs of a word and a landmark that are alike, by their positions, and their likeness up to 1."""
         order = np.array(sorted(range(len(words)), key=lambda i: len(words[i])), np.int64)
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         for start in range(0, len(order), 2048):
             chosen = order[start : start + 2048]
             table, lengths = _padded([words[i] for i in chosen])
@@ -117,20 +130,27 @@ class Landmarks:
             # No landmark can be nearer than the best one for each triple would be.
             limit = sum(weight * self.best[triples].sum(1) for triples, weight in _triples(table)) / sizes
             near = np.flatnonzero(limit >= NEAREST)
-            table, sizes = table[near], sizes[near]
-            total = np.zeros((len(near), self.parts.shape[1]), np.float32)
-            for triples, weight in _triples(table):
-                found = self.row[triples]
-                word, place = np.nonzero(found)
-                if len(word):
-                    heads = np.flatnonzero(np.diff(word, prepend=-1))
-                    total[word[heads]] += weight * np.add.reduceat(self.parts[found[word, place]], heads)
-            total /= sizes[:, None]
-            # A triple that recurs makes a word larger than its length tells.
-            for i in np.flatnonzero(total.max(1, initial=0) >= NEAREST):
-                total[i] *= sizes[i] / _exact_size(table[i : i + 1])
-            out[chosen[near]] = np.where(total < NEAREST, 0, np.exp(SHARPNESS * (np.minimum(total, 1) - 1)))
-        return out
+            step = max(CELLS // self.many, 1)
+            for some in (near[i : i + step] for i in range(0, len(near), step)):
+                word, mark, likeness = self._compare(table[some], sizes[some])
+                found.append((chosen[some[word]], mark, np.exp(SHARPNESS * (np.minimum(likeness, 1) - 1))))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _compare(self, table: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        total = np.zeros(len(table) * self.many)
+        for triples, weight in _triples(table):
+            word, place = np.nonzero(self.counts[triples])
+            triple = triples[word, place]
+            counts = self.counts[triple]
+            at = np.arange(counts.sum()) + np.repeat(self.starts[triple] - np.cumsum(counts) + counts, counts)
+            total += weight * np.bincount(np.repeat(word * self.many, counts) + self.words[at], self.parts[at], len(total))
+        total = total.reshape(len(table), self.many) / sizes[:, None]
+        # A triple that recurs makes a word larger than its length tells.
+        near = np.flatnonzero(total.max(1, initial=0) >= NEAREST)
+        if len(near):
+            total[near] *= (sizes[near] / _exact_sizes(table[near]))[:, None]
+        word, mark = np.nonzero(total >= NEAREST)
+        return word, mark, total[word, mark]
 
 
 @dataclass
@@ -147,7 +167,8 @@ class Machine:
         """Above 0 for a word on the toxic side."""
         if self.landmarks is None:
             return np.full(len(words), self.offset)
-        return self.landmarks.kernel(words) @ self.factors + self.offset
+        word, mark, likeness = self.landmarks.kernel(words)
+        return np.bincount(word, likeness * self.factors[mark], len(words)) + self.offset
 
     def strongest(self, texts: list[bytes]) -> np.ndarray:
         """Per text the highest decision of its words, from -1 to 1, and how many words are toxic."""
@@ -206,8 +227,8 @@ def _example_words(sample: DataFrame) -> list[tuple[str, int, int]]:
     usual = min(max((total[1] or 0) / max((total[1] or 0) + (total[2] or 0), 1), 1e-3), 0.5)
     least = max(2, ceil(log(max(total[0], 1) / CHANCE_WORDS) / -log(usual))) if total[0] > CHANCE_WORDS else 2
     toxic = words.where((F.col("toxic") > 2 * F.col("harmless")) & (F.col("toxic") >= least)).orderBy(F.desc(F.col("toxic") - F.col("harmless")), "word")
-    harmless = words.where("toxic <= 2 * harmless").orderBy(F.xxhash64("word"), "word")
-    return [tuple(row) for part, n in ((toxic, TOXIC_WORDS), (harmless, HARMLESS_WORDS)) for row in part.limit(n).collect()]
+    harmless = words.where("toxic <= 2 * harmless").orderBy(F.desc("harmless"), "word").limit(HARMLESS_WORDS)
+    return [tuple(row) for part in (toxic, harmless) for row in part.collect()]
 
 
 def fit_machine(examples: list[tuple[str, int, int]]) -> Machine:
@@ -221,28 +242,47 @@ def fit_machine(examples: list[tuple[str, int, int]]) -> Machine:
     signs, weights = np.where(bad > 2 * good, 1.0, -1.0), np.minimum(bad + good, MOST_CONTEXTS)
     for side in (1, -1):
         weights[signs == side] *= COST / weights[signs == side].sum()
-    marks = [word for word, bad, good in examples if bad > 2 * good][:LANDMARKS]
-    landmarks = Landmarks(marks)
-    values, vectors = np.linalg.eigh(landmarks.kernel(marks).astype(float))
-    good = values > 1e-3 * values.max()
-    whiten = vectors[:, good] / np.sqrt(values[good])
-    normal, offset = _separate(landmarks.kernel(words) @ whiten, signs, weights)
-    return Machine(landmarks, (whiten @ normal).astype(np.float32), offset)
-
-
-def _separate(rows: np.ndarray, signs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
-    """Linear machine with squared hinge loss, by Newton steps."""
-    rows = np.hstack([rows, np.ones((len(rows), 1))])
-    ridge = np.eye(rows.shape[1])
-    ridge[-1, -1] = 1e-6
-    normal = np.zeros(rows.shape[1])
+    toxic = np.flatnonzero(signs > 0)
+    near = np.unique(Landmarks([words[i] for i in toxic]).kernel(words)[0])
+    landmarks = Landmarks([words[i] for i in np.union1d(toxic, near)])
+    factors, offset = _separate(landmarks.kernel(words), landmarks.many, signs, weights)
+    return Machine(landmarks, factors, offset)
+
+
+def _separate(cells: tuple[np.ndarray, np.ndarray, np.ndarray], width: int, signs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
+    """Linear machine with squared hinge loss, by Newton steps, on rows given by their nonzero ``cells``.
+
+    Each step is solved by conjugate gradients, so memory grows with the cells and not with the
+    square of the landmarks.
+    """
+    row, column, value = cells
+    ridge = np.append(np.ones(width), 1e-6)
+
+    def rows(factors: np.ndarray) -> np.ndarray:
+        return np.bincount(row, value * factors[column], len(signs)) + factors[-1]
+
+    def columns(sides: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(column, value * sides[row], width), sides.sum())
+
+    factors = np.zeros(width + 1)
     for _ in range(50):
-        held = weights * (signs * (rows @ normal) < 1)
-        step = np.linalg.solve((rows * held[:, None]).T @ rows + ridge, rows.T @ (held * signs))
-        if np.allclose(step, normal, atol=1e-6):
+        held = weights * (signs * rows(factors) < 1)
+        scale = ridge + np.append(np.bincount(column, value**2 * held[row], width), held.sum())
+        step, left = factors.copy(), columns(held * (signs - rows(factors))) - ridge * factors
+        way = left / scale
+        size = first = left @ way
+        for _ in range(100):
+            if size <= 1e-8 * first:
+                break
+            bend = columns(held * rows(way)) + ridge * way
+            length = size / (way @ bend)
+            step, left = step + length * way, left - length * bend
+            before, size = size, left @ (left / scale)
+            way = left / scale + size / before * way
+        if np.allclose(step, factors, atol=1e-3):
             break
-        normal = step
-    return normal[:-1], float(normal[-1])
+        factors = step
+    return factors[:-1], float(factors[-1])
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Machine:

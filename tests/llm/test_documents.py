@@ -180,6 +180,14 @@ def test_toxicity_on_held_out_documents(spark):
     assert machine.decisions(["grobbnik"])[0] > machine.decisions(["kabaden"])[0]
 
 
+def test_every_toxic_example_is_recognised():
+    """Made-up words: 600 toxic ones that share little with each other, and harmless ones."""
+    letters = np.random.default_rng(5).integers(97, 123, (1200, 9), np.uint8)
+    words = [bytes(row).decode() for row in letters]
+    machine = toxicity.fit_machine([(w, 9, 0) for w in words[:600]] + [(w, 0, 9) for w in words[600:]])
+    assert (machine.decisions(words[:600]) > 0).all() and (machine.decisions(words[600:]) < 0).all()
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
