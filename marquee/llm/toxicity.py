@@ -37,7 +37,8 @@ CELLS = 2_000_000
 MOST_CONTEXTS = 20
 COST = 1_000_000.0
 DECAY = 0.6
-SHARPNESS = 5.0
+#: At this sharpness a word about half like an insult is still on its side, unless a harmless one is nearer.
+SHARPNESS = 1.4
 #: Share of common triples from which on two words are alike at all.
 NEAREST = 0.5
 REACH = 5

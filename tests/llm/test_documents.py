@@ -178,6 +178,8 @@ def test_toxicity_on_held_out_documents(spark):
     assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(160, 240)) and scores[240] == scores[241] < 0.5
     assert machine.decisions(["g-r-o-b-n-i-k"])[0] > 0 > machine.decisions(["kabaden"])[0]
     assert machine.decisions(["grobbnik"])[0] > machine.decisions(["kabaden"])[0]
+    altered = ["grobbnik", "grobxnik", "groxbnxik", "gronik", "grobik", "snarrkel", "snaxrkxel", "snarkl", "wuzxzpot", "wuxzzpxot", "wuzpot", "wupot"]
+    assert (machine.decisions(altered) > 0).all()
 
 
 def test_every_toxic_example_is_recognised():
