@@ -42,6 +42,26 @@ INLINE = {
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 MARKS = {"article", "main"}
+HEAD_PARTS = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+TABLE_PARTS = {"caption", "tbody", "td", "tfoot", "th", "thead", "tr"}
+# What a start tag closes implicitly, and the elements beyond which it doesn't reach (None: any block).
+CLOSED_BY = {
+    name: [({"p"}, None)]
+    for name in (
+        "address", "article", "aside", "blockquote", "center", "details", "dialog", "div", "dl", "fieldset", "figcaption", "figure", "footer", "form",
+        "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul",
+    )
+} | {
+    "li": [({"li"}, {"ul", "ol", "menu"})],
+    "dt": [({"dt", "dd"}, {"dl"})],
+    "dd": [({"dt", "dd"}, {"dl"})],
+    "option": [({"option"}, {"select"})],
+    "td": [({"td", "th"}, {"table", "tr"})],
+    "th": [({"td", "th"}, {"table", "tr"})],
+    "tr": [({"tr"}, {"table"})],
+    "tbody": [({"thead", "tbody"}, {"table"})],
+    "tfoot": [({"thead", "tbody"}, {"table"})],
+}
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -65,54 +85,110 @@ class Text:
     marked: bool
 
 
-def read_page(page: str) -> Iterator[Tag | Text]:
-    """Tags and pieces of text in page order, without what readers don't see or what stands aside."""
-    at, hidden, blocks, marked = 0, [], [], 0
+def _outline(page: str) -> tuple[list[tuple[int, int, str, bool, str]], dict[int, tuple[int, int]]]:
+    """Tags as ``(start, end, name, closing, attributes)``, and the next tag and position after each hidden part.
+
+    Comments and raw elements such as scripts are tags without a name. A part ends after its own end
+    tag, or before the tag that closes it implicitly or closes its parent. Parts that stand aside
+    aren't hidden if they hold an article.
+    """
+    tags: list[tuple[int, int, str, bool, str]] = []
+    ends: dict[int, tuple[int, int]] = {}
+    opened: list[tuple[str, int]] = []
+    holding: set[int] = set()
 
-    def text(end: int) -> Iterator[Text]:
-        if end > at and not hidden:
-            yield Text(page[at:end], blocks[-1] if blocks else "", marked > 0)
+    def close(depth: int, tag: int, position: int) -> None:
+        for _, part in opened[depth:]:
+            if part in ends:
+                ends[part] = tag, position
+        del opened[depth:]
 
     found = _TOKEN.search(page)
     while found:
-        yield from text(found.start())
-        at = found.end()
-        name = (found["name"] or "").lower()
-        if name and found["close"]:
-            if name in hidden:
-                while hidden.pop() != name:
-                    pass
-            elif not hidden:
-                if name in blocks:
-                    while blocks.pop() != name:
-                        pass
-                marked -= name in MARKS and marked > 0
-                yield Tag("/" + name, marked > 0)
+        at, name, closing, rest = found.end(), (found["name"] or "").lower(), bool(found["close"]), found["rest"] or ""
+        if name in _RAW and not closing:
+            end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
+            at, name = end.end() if end else len(page), ""
+        here = len(tags)
+        tags.append((found.start(), at, name, closing, rest))
+        if name and closing:
+            depth = _innermost(opened, {name}, _end_bounds(name))
+            if depth is not None:
+                own = opened[depth][1]
+                close(depth, here, found.start())
+                if own in ends:
+                    ends[own] = here + 1, at
         elif name:
-            if name in _RAW:
-                end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
-                at = end.end() if end else len(page)
-            elif hidden:
-                # Same-named elements inside a hidden part are counted, so that it ends at its own end tag.
-                if name == hidden[-1]:
-                    hidden.append(name)
-            else:
-                yield Tag(name, marked > 0)
-                if name not in VOID and not found["rest"].endswith("/"):
-                    if name in UNREAD or name in ASIDE or _aside(found["rest"], name):
-                        hidden.append(name)
-                    elif name not in INLINE:
-                        blocks.append(name)
-                    marked += name in MARKS
+            if opened and opened[-1][0] == "head" and name not in HEAD_PARTS:
+                close(len(opened) - 1, here, found.start())
+            for closed, bounds in CLOSED_BY.get(name, ()):
+                while (depth := _innermost(opened, closed, bounds)) is not None:
+                    close(depth, here, found.start())
+            if name not in VOID and not rest.endswith("/"):
+                if name in MARKS and not _named_aside(rest):
+                    holding.update(part for _, part in opened)
+                if name in UNREAD or name in ASIDE or _aside(rest, name):
+                    ends[here] = here + 1, at
+                opened.append((name, here))
         found = _TOKEN.search(page, at)
-    yield from text(len(page))
+    close(0, len(tags), len(page))
+    return tags, {part: end for part, end in ends.items() if part not in holding or tags[part][2] in UNREAD}
+
+
+def _innermost(opened: list[tuple[str, int]], names: set[str], bounds: set[str] | None) -> int | None:
+    """Depth of the innermost open element of ``names`` within ``bounds``; None: within any block."""
+    for depth in range(len(opened) - 1, -1, -1):
+        name = opened[depth][0]
+        if name in names:
+            return depth
+        if name not in INLINE if bounds is None else name in bounds:
+            return None
+    return None
+
+
+def _end_bounds(name: str) -> set[str] | None:
+    if name in INLINE:
+        return None
+    return {"table"} if name in TABLE_PARTS else set() if name in {"table", "body", "html"} else {"td", "th", "caption"}
+
+
+def read_page(page: str) -> Iterator[Tag | Text]:
+    """Tags and pieces of text in page order, without what readers don't see or what stands aside."""
+    tags, ends = _outline(page)
+    at, here, blocks, marked = 0, 0, [], 0
+    while here < len(tags):
+        start, end, name, closing, rest = tags[here]
+        if start > at:
+            yield Text(page[at:start], blocks[-1] if blocks else "", marked > 0)
+        at, following = end, here + 1
+        if name and closing:
+            if name in blocks:
+                while blocks.pop() != name:
+                    pass
+            marked -= name in MARKS and marked > 0
+            yield Tag("/" + name, marked > 0)
+        elif name:
+            yield Tag(name, marked > 0)
+            if here in ends:
+                following, at = ends[here]
+            elif name not in VOID and not rest.endswith("/"):
+                if name not in INLINE:
+                    blocks.append(name)
+                marked += name in MARKS
+        here = following
+    if len(page) > at:
+        yield Text(page[at:], blocks[-1] if blocks else "", marked > 0)
 
 
 def _aside(attributes: str, name: str) -> bool:
-    if name in MARKS or name in {"body", "html"} or "=" not in attributes:
+    return name not in MARKS and name not in {"body", "html"} and _named_aside(attributes)
+
+
+def _named_aside(attributes: str) -> bool:
+    """Whether a whole class, id or role is one of ``ASIDE_NAMES``; "has-sidebar" isn't."""
+    if "=" not in attributes:
         return False
-    names = " ".join(_NAMING.findall(attributes)).lower()
-    return not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    return any(not ASIDE_NAMES.isdisjoint(value.strip("\"'").lower().split()) for value in _NAMING.findall(attributes))
 
 
 @dataclass

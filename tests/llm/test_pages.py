@@ -37,6 +37,18 @@ def test_main_text(spark):
     assert found == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
 
 
+def test_hidden_parts_end_where_they_should():
+    def shown(page):
+        return " ".join("".join(part.raw if isinstance(part, html_text.Text) else " " for part in html_text.read_page(page)).split())
+
+    assert shown("<div class='layout has-sidebar'><p>Story</div>") == shown("<div class=no-sidebar>Story</div>") == "Story"
+    assert shown("<div class='page sidebar'>Intro <article>Story</article></div> end") == "Intro Story end"
+    assert shown("<div class=comments><article class=comment>Reply</article></div>Story") == "Story"
+    assert shown("<p class='notice'>Note<p>Story") == shown("<div><p class=notice>Note</div>Story") == "Story"
+    assert shown("<ul><li class=ad>Buy<li>Story</ul>") == shown("<div><section class=ad>Buy <b>now</div>Story") == "Story"
+    assert shown("<div class=ad>Buy<div>more</div>now</div>Story") == shown("<head><title>T</title><body>Story") == "Story"
+
+
 def test_best_stretch_is_the_highest_sum():
     scores = [1.0, -3.0, 2.0, -0.5, 4.0, -9.0, 5.0]
     start, end = html_text.best_stretch(scores)
