@@ -2,7 +2,7 @@
 
 Block lists change: an entry is added one day and taken off another. Dated changes become
 validity intervals, and every capture meets the entries whose interval holds its fetch time,
-for its own host, each parent domain, and each of these with a leading part of the path.
+for its own host, each parent domain, and each of these with leading parts of the path.
 """
 
 from __future__ import annotations
@@ -47,8 +47,8 @@ def host_of(url: Column) -> Column:
     return F.regexp_extract(F.lower(url), r"^\s*[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*?)\.?(?::\d*)?(?:[/?#]|\s*$)", 1)
 
 
-def lookup_keys(url: Column, path_parts: int) -> Column:
-    """Every pattern that would cover ``url``: host, parent domains, and these with path parts."""
+def lookup_keys(url: Column) -> Column:
+    """Every pattern that would cover ``url``: host, parent domains, and these with any number of its path parts."""
     host = host_of(url)
     labels = F.split(host, r"\.")
     domains = F.when(host == "", F.array().cast("array<string>")).otherwise(
@@ -60,7 +60,7 @@ def lookup_keys(url: Column, path_parts: int) -> Column:
     path = F.regexp_extract(F.lower(url), r"^\s*[a-z][a-z0-9+.-]*://[^/?#]*/+([^?#]*)", 1)
     parts = F.filter(F.split(path, "/+"), lambda part: part != "")
     prefixes = F.transform(
-        F.sequence(F.lit(0), F.least(F.size(parts), F.lit(path_parts))),
+        F.sequence(F.lit(0), F.size(parts)),
         lambda n: F.when(n == 0, F.lit("")).otherwise(F.concat(F.lit("/"), F.array_join(F.slice(parts, 1, n), "/"))),
     )
     return F.array_distinct(
@@ -68,7 +68,7 @@ def lookup_keys(url: Column, path_parts: int) -> Column:
     )
 
 
-def filter_captures(captures: DataFrame, changes: DataFrame, path_parts: int = 2) -> DataFrame:
+def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """``captures`` (``page_id, url, fetched_at``) with ``blocked`` and the ``lists`` that block it.
 
     An entry holds from its ``valid_from`` up to, not including, its ``valid_to``. ``lists`` is
@@ -84,7 +84,7 @@ def filter_captures(captures: DataFrame, changes: DataFrame, path_parts: int = 2
         captures.select("url", "fetched_at")
         .where("url is not null and fetched_at is not null")
         .distinct()
-        .select("url", "fetched_at", F.explode(lookup_keys(F.col("url"), path_parts)).alias("pattern"))
+        .select("url", "fetched_at", F.explode(lookup_keys(F.col("url"))).alias("pattern"))
         .join(intervals, "pattern")
         .where("fetched_at >= valid_from and (valid_to is null or fetched_at < valid_to)")
         .groupBy(F.col("url").alias("_url"), F.col("fetched_at").alias("_at"))

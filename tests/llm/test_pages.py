@@ -58,12 +58,14 @@ def test_best_stretch_is_the_highest_sum():
 def test_block_lists_as_of_the_fetch(spark):
     day = lambda n: datetime(2024, 1, n)
     changes = spark.createDataFrame(
-        [("l", "Example.com", day(2), True), ("l", "example.com", day(5), False), ("l", "example.com", day(9), True), ("m", "other.org/ads/", day(1), True), (None, None, None, None)],
+        [("l", "Example.com", day(2), True), ("l", "example.com", day(5), False), ("l", "example.com", day(9), True), ("m", "other.org/ads/", day(1), True),
+         ("m", "deep.org/a/b/c/d", day(1), True), (None, None, None, None)],
         "list_name string, pattern string, changed_at timestamp, listed boolean",
     )
     cases = [
         ("http://example.com/", 1, []), ("http://a.EXAMPLE.com:80/x", 2, ["l"]), ("http://example.com", 5, []), ("https://u@example.com./", 9, ["l"]),
         ("http://notexample.com/", 3, []), ("http://other.org/ads/x?y", 3, ["m"]), ("http://other.org/news", 3, []), (None, 3, []), ("nonsense", 3, []),
+        ("http://www.deep.org/a/b/c/d/e?f", 3, ["m"]), ("http://deep.org/a/b/c", 3, []),
     ]
     captures = spark.createDataFrame([(i, u, day(d)) for i, (u, d, _) in enumerate(cases)], "page_id long, url string, fetched_at timestamp")
     found = {r["page_id"]: (r["blocked"], r["lists"]) for r in url_filters.filter_captures(captures, changes).collect()}
