@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, fingerprints, html_text, mixing, quality, simhash, substrings, toxicity, warc
+from marquee.llm import bpe, filter_audit, fingerprints, html_text, mixing, quality, simhash, substrings, top_k, toxicity, vectors, warc
 from marquee.session import run_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -77,3 +77,14 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Cut passages that stand earlier in the corpus from every document, and keep digests."""
     return substrings.removal_digests(_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five document filters removes, in every order of the filters."""
+    return filter_audit.filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def closest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    whole = vectors.whole_vectors(_table(spark, folder, "embeddings"))
+    return top_k.top_matches(whole, whole.where("vec_id % 50 = 0"))
