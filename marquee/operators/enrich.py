@@ -12,9 +12,11 @@ adaptive execution splits skewed keys such as a hit title.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions import month_start
+
 # Storefront providers taxed at the domestic rate and at the offshore rate. Matching is
 # exact: any other spelling is untaxed and so earns no royalty.
 DOMESTIC_PROVIDERS = ("NET NOW", "GVT")
@@ -73,6 +75,31 @@ def attach_fx(taxed: DataFrame, rates: DataFrame) -> DataFrame:
     return taxed.join(lookup, ["currency", "month"], "inner").select(*taxed.columns, "rate")
 
 
+def rate_spans(rates: DataFrame) -> DataFrame:
+    """For each currency the rate that holds from month to month until a newer one is known.
+
+    A month's rate is its latest dated one, ties to the larger. It holds from that month (``since``) to the
+    month before the next known rate (``until``, null for the newest), so spans of a currency never overlap.
+    """
+    known = typed_rates(rates).where("rate is not null").withColumn("since", month_start("month"))
+    monthly = known.groupBy("currency", "since").agg(F.max(F.struct(F.col("month").alias("rate_date"), "rate")).alias("latest"))
+    following = F.lead("since").over(Window.partitionBy("currency").orderBy("since"))
+    return monthly.select("currency", "since", F.add_months(following, -1).alias("until"), "latest.*")
+
+
+def attach_latest_fx(taxed: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add the latest exchange rate known by the end of the sale's month, and how old it is.
+
+    Unlike ``attach_fx``, no sale is lost or repeated. ``rate``, ``rate_date`` and ``rate_age_months`` are null if the
+    currency has no rate by then.
+    """
+    s, r = taxed.alias("s"), rate_spans(rates).alias("r")
+    holds = (F.col("s.currency") == F.col("r.currency")) & (F.col("s.month") >= F.col("r.since"))
+    holds &= F.col("r.until").isNull() | (F.col("s.month") <= F.col("r.until"))
+    age = F.months_between(F.col("s.month"), F.col("r.since")).cast("int")
+    return s.join(r, holds, "left").select("s.*", "r.rate", "r.rate_date", age.alias("rate_age_months"))
+
+
 def accrue_revenue(enriched: DataFrame) -> DataFrame:
     """Gross and net revenue in USD; null when any factor is null."""
     return enriched.withColumn(

@@ -39,6 +39,25 @@ def accrual_report(accruals: DataFrame) -> DataFrame:
     )
 
 
+def accrual_subtotals(accruals: DataFrame) -> DataFrame:
+    """Lines, units, net revenue and royalty at every reporting level.
+
+    Levels run from the grand total over region and rights holder down to titles, each with and without
+    months and product types. ``level`` names a row's columns, so a missing product type is told from a
+    subtotal. Sales are summed to the finest level first, so the levels multiply only those sums.
+    """
+    keys = ["region", "rights_holder", "title", "month", "product_type"]
+    amounts = ["units", "net_revenue", "royalty"]
+    finest = accruals.groupBy(*keys).agg(F.count("*").alias("lines"), *[F.sum(c).alias(c) for c in amounts])
+    levels = [keys[:depth] + by_month + by_type for depth in range(4) for by_month in ([], ["month"]) for by_type in ([], ["product_type"])]
+    names = [F.when(F.grouping(c) == 0, c) for c in keys]
+    return (
+        finest.groupingSets([[F.col(c) for c in level] for level in levels], *keys)
+        .agg(F.concat_ws(",", *names).alias("level"), *[F.sum(c).alias(c) for c in ("lines", *amounts)])
+        .select("level", *keys, "lines", *amounts)
+    )
+
+
 def recoupable_report(costs: DataFrame) -> DataFrame:
     """Cost entries summed per month, title and rights holder across regions.
 
@@ -122,6 +141,66 @@ def month_end_balances(changes: DataFrame) -> DataFrame:
     )
 
 
+def title_month_ends(payments: DataFrame) -> DataFrame:
+    """Each title's position at every month end up to the latest month of all, quiet months included.
+
+    Balance and money owed carry on through quiet months. ``royalty_12m`` is the royalty of the month and the
+    eleven before it. ``payments`` is read twice, so pass a stored table.
+    """
+    last = F.lit(payments.agg(F.max("month")).first()[0]).cast("date")
+    of_title = Window.partitionBy(*LEDGER_KEY).orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(of_title), -1), last)
+    calendar = payments.withColumn("until", until).select(
+        *LEDGER_KEY,
+        F.posexplode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("quiet", "month"),
+        "balance",
+        F.col("positive").alias("owed_to_date"),
+        "payment_owed",
+        "royalty",
+    )
+    own = [F.when(F.col("quiet") == 0, F.col(c)).otherwise(0.0).alias(c) for c in ("payment_owed", "royalty")]
+    number = F.year("month") * 12 + F.month("month")
+    last_year = Window.partitionBy(*LEDGER_KEY).orderBy(number).rangeBetween(-11, 0)
+    return (
+        calendar.select(*LEDGER_KEY, "month", "balance", "owed_to_date", *own)
+        .withColumn("royalty_12m", F.sum("royalty").over(last_year))
+        .drop("royalty")
+    )
+
+
+def report_changes(old: DataFrame, new: DataFrame, key: list[str], tolerance: float = 1e-6) -> DataFrame:
+    """Rows to take out of report ``old`` and to add to it, so that it becomes ``new``.
+
+    Rows are the same if their ``key`` is equal, nulls included, and no other column differs by more than
+    ``tolerance``. Within one report, rows of one key are copies. ``copies`` tells how many of a row to take out
+    (``change`` is 'removed') or add ('added'). Both reports meet in one aggregate over ``key``.
+    """
+    amounts = [c for c in new.columns if c not in key]
+
+    def side(report: DataFrame, name: str) -> DataFrame:
+        return report.select(*key, F.lit(name).alias("side"), F.struct(*amounts).alias("row"))
+
+    def of(name: str) -> Column:
+        return F.when(F.col("side") == name, F.col("row"))
+
+    both = side(old, "removed").unionByName(side(new, "added")).groupBy(*key).agg(
+        *[F.count(of(name)).alias(f"{name}_rows") for name in ("removed", "added")],
+        *[F.max(of(name)).alias(name) for name in ("removed", "added")],
+    )
+    same = F.lit(True)
+    for c in amounts:
+        before, after = F.col(f"removed.{c}"), F.col(f"added.{c}")
+        same &= F.coalesce(F.abs(after - before) <= tolerance, before.isNull() & after.isNull())
+    shared = F.when(same & F.col("removed").isNotNull() & F.col("added").isNotNull(), F.least("removed_rows", "added_rows")).otherwise(0)
+    changes = F.array(*[F.struct(F.lit(name).alias("change"), (F.col(f"{name}_rows") - shared).alias("copies"), F.col(name).alias("row")) for name in ("removed", "added")])
+    return (
+        both.select(*key, F.explode(changes).alias("at"))
+        .where("at.copies > 0")
+        .select("at.change", "at.copies", *key, *[F.col(f"at.row.{c}").alias(c) for c in amounts])
+        .select("change", "copies", *new.columns)
+    )
+
+
 def payment_restatements(accruals: DataFrame, costs: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Payments that changed after they were first stated, as sale lines arrived in later reports.
 

@@ -17,24 +17,34 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions import report_month
 from marquee.operators import audits, contracts, enrich, feeds, ledger, reports
 from marquee.session import run_dir
 from marquee.sources.tables import read_feeds, read_lookups
 
 
 class RoyaltyPipeline:
-    """All stages of the royalty run over the tables in ``folder``."""
+    """All stages of the royalty run over the tables in ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``reported_before``, a month's first day, the run knows only the report files of earlier months, and
+    those that name no month: the run as it was then, under today's contracts, costs and rates.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, reported_before: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.reported_before = reported_before
         self.feeds = read_feeds(spark, folder)
         self.lookups = read_lookups(spark, folder)
 
     # --- sales -------------------------------------------------------------------------
     @cached_property
     def sales(self) -> DataFrame:
-        return feeds.ingest_sales(self.feeds.apple, self.feeds.cable, self.feeds.google)
+        sales = feeds.ingest_sales(self.feeds.apple, self.feeds.cable, self.feeds.google)
+        if self.reported_before is None:
+            return sales
+        reported = report_month(F.col("report_file"))
+        return sales.where(reported.isNull() | (reported < F.lit(self.reported_before).cast("date")))
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -417,3 +427,30 @@ def holder_month_end_balances(spark: SparkSession, folder: str) -> DataFrame:
 def payment_restatements(spark: SparkSession, folder: str) -> DataFrame:
     run = RoyaltyPipeline(spark, folder)
     return reports.payment_restatements(run.accruals, run.costs)
+
+
+def royalties_at_latest_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Royalty of every contracted sale at the latest exchange rate known for its month."""
+    run = RoyaltyPipeline(spark, folder)
+    valued = enrich.attach_latest_fx(run.with_tax_rates, run.lookups.rates)
+    royalties = enrich.split_royalty(enrich.apply_tax(enrich.accrue_revenue(valued)))
+    return royalties.select(
+        "feed", "report_file", "report_row", "vendor_id", "region", "title", "rights_holder", "month", "currency",
+        "rate", "rate_date", "rate_age_months", "royalty",
+    )
+
+
+def accrual_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.accrual_subtotals(RoyaltyPipeline(spark, folder).accruals)
+
+
+def title_month_end_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Each title's position at every month end; its payments are stored on the way."""
+    payments = RoyaltyPipeline(spark, folder).payments
+    return reports.title_month_ends(write_table(payments, f"{run_dir(spark, 'title_month_end_balances')}/payments"))
+
+
+def royalty_run_changes(spark: SparkSession, folder: str, reported_since: str = "2018-07-01") -> DataFrame:
+    """What the report files delivered since ``reported_since`` changed in the Balance report."""
+    old, new = RoyaltyPipeline(spark, folder, reported_since), RoyaltyPipeline(spark, folder)
+    return reports.report_changes(old.balance_report, new.balance_report, [*ledger.LEDGER_KEY, "month", "brl", "mxn"])
