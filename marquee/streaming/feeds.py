@@ -51,7 +51,8 @@ def feed_stream(spark: SparkSession, landing: Landing, files_per_batch: int = 50
     )
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, mode: str = "append") -> StreamingQuery:
+def start_table(df: DataFrame, path: str, checkpoint: str, mode: str = "append") -> StreamingQuery:
+    """Append a stream to a Parquet table until all input there is now has been read."""
     return (
         df.writeStream.format("parquet")
         .outputMode(mode)
@@ -66,7 +67,7 @@ def ingest_feeds(
     spark: SparkSession, landing: Landing, table: str, checkpoint: str, files_per_batch: int = 50
 ) -> StreamingQuery:
     """Append every arriving report line, converted, to the common sales table."""
-    return _start(feed_stream(spark, landing, files_per_batch), table, checkpoint)
+    return start_table(feed_stream(spark, landing, files_per_batch), table, checkpoint)
 
 
 def track_providers(
@@ -78,7 +79,7 @@ def track_providers(
     distinct providers, not with the sales.
     """
     providers = feed_stream(spark, landing, files_per_batch).select("provider").dropDuplicates(["provider"])
-    return _start(providers, table, checkpoint)
+    return start_table(providers, table, checkpoint)
 
 
 def audit_metadata(
@@ -95,7 +96,7 @@ def audit_metadata(
     flagged = clean.join(known, "vendor_id", "left_anti").select(
         "feed", "report_file", "report_row", "vendor_id"
     )
-    return _start(flagged, table, checkpoint)
+    return start_table(flagged, table, checkpoint)
 
 
 def maintain_accrual(
