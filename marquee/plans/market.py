@@ -13,8 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import market, models, svr
-from marquee.plans.royalty import write_table
-from marquee.session import run_dir
+from marquee.session import run_dir, write_table
 from marquee.sources.tables import read_market
 
 N_VARS = 3

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import report_month
 from marquee.operators import audits, contracts, enrich, feeds, ledger, reports
-from marquee.session import run_dir
+from marquee.session import run_dir, write_table
 from marquee.sources.tables import read_feeds, read_lookups
 
 
@@ -145,15 +145,6 @@ class RoyaltyPipeline:
             raise ValueError("recoup_costs has an entry with a null entry_date")
 
 
-def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write ``df`` as Parquet (replacing ``path``) and return the table read back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def run_royalty_statements(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
     """Run the whole royalty job and write its six outputs under ``out_dir``.
 
