@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import month_start, report_month, timestamp_ntz
@@ -173,3 +173,23 @@ def approx_price_quantiles(periods: DataFrame, accuracy: int = 10_000) -> DataFr
         F.col("q")[0].alias("p50"),
         F.col("q")[1].alias("p90"),
     )
+
+
+def monthly_title_sketches(periods: DataFrame, log_registers: int = 15) -> DataFrame:
+    """One small summary per month of the titles that sold in it; summaries of several months can be merged.
+
+    The standard error is about ``1 / sqrt(2 ** log_registers)``, 0.6% by default.
+    """
+    return periods.groupBy("month").agg(F.hll_sketch_agg("vendor_id", log_registers).alias("sketch"))
+
+
+def distinct_titles_by_span(sketches: DataFrame) -> DataFrame:
+    """How many different titles sold in every span of months, from ``monthly_title_sketches`` alone.
+
+    A span is merged from the one that ends a month earlier, so the work is one merge per span.
+    """
+    starts = sketches.select(F.col("month").alias("first_month"))
+    spans = starts.join(sketches, F.col("first_month") <= F.col("month"))
+    so_far = Window.partitionBy("first_month").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    titles = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).cast("double")
+    return spans.select("first_month", F.col("month").alias("last_month"), titles.alias("titles"))

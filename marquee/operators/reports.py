@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import report_month
+from marquee.operators.contracts import CONTRACT_KEY
 from marquee.operators.ledger import LEDGER_KEY
 
 ACCRUAL_KEY = [
@@ -323,3 +324,29 @@ def top_titles_per_month(accruals: DataFrame, k: int = 10) -> DataFrame:
         .filter(F.col("rank") <= k)
         .select("month", F.col("rank").cast("int").alias("rank"), "title", "net_revenue")
     )
+
+
+def title_withholding_tax(taxed: DataFrame, titles: DataFrame) -> DataFrame:
+    """Tax under each title's regime next to tax at the withholding rates of its own contract, per year.
+
+    Sales of the provider 'NET NOW' bear the contract's ``now_tax``, all others its ``tax_withholding``. Where rows of one
+    contract differ in a rate, the largest counts. Sales without such a rate add to ``unrated_revenue``. Sales
+    are summed per contract and year before their contract's rates are joined.
+    """
+    terms = titles.withColumnRenamed("vendor_identifier", "vendor_id").groupBy(*CONTRACT_KEY).agg(
+        F.max("now_tax").alias("now_tax"), F.max("tax_withholding").alias("tax_withholding")
+    )
+    now = F.coalesce(F.col("provider") == "NET NOW", F.lit(False)).alias("now")
+    summed = taxed.groupBy(*CONTRACT_KEY, "year", now).agg(F.sum("net_revenue").alias("net_revenue"), F.sum("tax").alias("tax"))
+    rate = F.when(F.col("now"), F.col("now_tax")).otherwise(F.col("tax_withholding"))
+    return (
+        summed.join(terms, CONTRACT_KEY, "left")
+        .withColumn("rate", rate)
+        .groupBy(*LEDGER_KEY, "year")
+        .agg(
+            F.sum("net_revenue").alias("net_revenue"),
+            F.sum("tax").alias("regime_tax"),
+            F.sum(F.col("net_revenue") * F.col("rate")).alias("withholding_tax"),
+            F.sum(F.when(F.col("rate").isNull(), F.col("net_revenue"))).alias("unrated_revenue"),
+        )
+    )

@@ -445,3 +445,14 @@ def royalty_run_changes(spark: SparkSession, folder: str, reported_since: str =
     """What the report files delivered since ``reported_since`` changed in the Balance report."""
     old, new = RoyaltyPipeline(spark, folder, reported_since), RoyaltyPipeline(spark, folder)
     return reports.report_changes(old.balance_report, new.balance_report, [*ledger.LEDGER_KEY, "month", "brl", "mxn"])
+
+
+def title_withholding_tax(spark: SparkSession, folder: str) -> DataFrame:
+    run = RoyaltyPipeline(spark, folder)
+    return reports.title_withholding_tax(run.taxed, run.lookups.titles)
+
+
+def distinct_titles_by_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Different titles sold in every span of months; the monthly summaries are stored on the way."""
+    sketches = feeds.monthly_title_sketches(RoyaltyPipeline(spark, folder).periods)
+    return feeds.distinct_titles_by_span(write_table(sketches, f"{run_dir(spark, 'distinct_titles_by_span')}/months"))
