@@ -190,24 +190,28 @@ def mean_normalize(features: DataFrame) -> DataFrame:
     return joined.select("city", "statistic", value.alias("value"))
 
 
-def training_table(
-    normalized: DataFrame, store_long: DataFrame, label: str = REVENUE
-) -> DataFrame:
-    """Each city's non-null normalised statistics, ordered by name, with its revenue label.
+def city_features(normalized: DataFrame) -> DataFrame:
+    """Each city's non-null normalised statistics as one array, ordered by name.
 
     Statistics whose normalised values are null (constant ones) are left out; every row
     then has the same features in the same (code point) order.
     """
-    feats = (
+    return (
         normalized.filter(F.col("value").isNotNull())
         .groupBy("city")
         .agg(F.sort_array(F.collect_list(F.struct("statistic", "value"))).alias("pairs"))
         .select("city", F.col("pairs.value").alias("features"))
     )
+
+
+def training_table(
+    normalized: DataFrame, store_long: DataFrame, label: str = REVENUE
+) -> DataFrame:
+    """``city_features`` of every city with a known revenue, its label."""
     labels = store_long.filter(
         (F.col("measure") == label) & F.col("value").isNotNull()
     ).select("city", F.col("value").alias("label"))
-    return feats.join(labels, "city").select("city", "features", "label")
+    return city_features(normalized).join(labels, "city").select("city", "features", "label")
 
 
 def feature_names(normalized: DataFrame) -> list[str]:

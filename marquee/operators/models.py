@@ -11,12 +11,12 @@ with built-in array expressions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.ordering import contiguous_folds, positions
@@ -122,15 +122,22 @@ def _finish(m: Moments, xbar, ybar, idx, s, v) -> Fit:
     return Fit(w, float(ybar - xbar @ w))
 
 
-def ridge(m: Moments, active: np.ndarray | None = None, alpha: float = RIDGE_ALPHA) -> Fit:
-    """Minimise Σ(yc - Xc w)² + alpha Σ (s_j w_j)², s_j the column norm of centred x_j."""
+def ridge(
+    m: Moments, active: np.ndarray | None = None, alpha: float = RIDGE_ALPHA, near: Fit | None = None
+) -> Fit:
+    """Minimise Σ(yc - Xc w)² + alpha Σ (s_j w_j)², s_j the column norm of centred x_j.
+
+    ``near`` is not used: one solve gives the fit.
+    """
     active = np.ones(m.p, bool) if active is None else active
     xbar, ybar, idx, s, g, q = _scaled(m, active)
     v = np.linalg.solve(g + alpha * np.eye(len(idx)), q) if len(idx) else np.zeros(0)
     return _finish(m, xbar, ybar, idx, s, v)
 
 
-def lasso(m: Moments, active: np.ndarray | None = None, alpha: float = LASSO_ALPHA) -> Fit:
+def lasso(
+    m: Moments, active: np.ndarray | None = None, alpha: float = LASSO_ALPHA, near: Fit | None = None
+) -> Fit:
     """Minimise (1/2n) Σ(yc - Xc w)² + alpha Σ s_j |w_j| exactly.
 
     In scaled coordinates ``v = s w`` this is ``½ vᵀGv - qᵀv + λ|v|₁`` with ``λ = n·alpha``.
@@ -138,13 +145,41 @@ def lasso(m: Moments, active: np.ndarray | None = None, alpha: float = LASSO_ALP
     useful λ down to the requested one, adding a feature when its correlation with the
     residual reaches the bound and dropping one when its coefficient returns to zero.
     This also covers more features than rows, where the active set stays within rank.
+
+    ``near`` is a fit of almost the same features. Its signs usually still hold, and then one solve takes the
+    place of the path.
     """
     active = np.ones(m.p, bool) if active is None else active
     xbar, ybar, idx, s, g, q = _scaled(m, active)
-    v = _lasso_path(g, q, m.n * alpha)
+    v = None if near is None else _lasso_with_signs(g, q, m.n * alpha, np.sign(near.weights[idx]))
+    if v is None:
+        v = _lasso_path(g, q, m.n * alpha)
     return _finish(m, xbar, ybar, idx, s, v)
 
 
+def _lasso_with_signs(g: np.ndarray, q: np.ndarray, lam: float, sign: np.ndarray, tries: int = 10) -> np.ndarray | None:
+    """The optimum if its signs are close to ``sign``: signs that don't hold are corrected a few times.
+
+    A result fulfils the optimality conditions; None if none of the tries does.
+    """
+    for _ in range(tries):
+        act = np.flatnonzero(sign)
+        v = np.zeros(len(q))
+        try:
+            v[act] = np.linalg.solve(g[np.ix_(act, act)], q[act] - lam * sign[act])
+        except np.linalg.LinAlgError:
+            return None
+        slope = q - g @ v
+        wrong = act[v[act] * sign[act] <= 0]
+        missing = np.flatnonzero((sign == 0) & (np.abs(slope) > lam * (1 + 1e-10)))
+        if not len(wrong) and not len(missing):
+            return v if np.allclose(slope[act], lam * sign[act], rtol=0, atol=1e-9 * np.abs(q).max()) else None
+        sign = sign.copy()
+        sign[wrong] = 0
+        sign[missing] = np.sign(slope[missing])
+    return None
+
+
 def _lasso_path(g: np.ndarray, q: np.ndarray, lam: float, max_steps: int = 100_000):
     k = len(q)
     v = np.zeros(k)
@@ -166,12 +201,12 @@ def _lasso_path(g: np.ndarray, q: np.ndarray, lam: float, max_steps: int = 100_0
         best, kind, who = level - lam, "stop", -1
         inactive = np.ones(k, bool)
         inactive[act] = False
-        for j in np.flatnonzero(inactive):
-            for num, den in ((level - c[j], 1.0 - rate[j]), (level + c[j], 1.0 + rate[j])):
-                if den > eps:
-                    step = num / den
-                    if eps < step < best:
-                        best, kind, who = step, "join", j
+        out = np.flatnonzero(inactive)
+        for gap, speed in ((level - c[out], 1.0 - rate[out]), (level + c[out], 1.0 + rate[out])):
+            step = np.divide(gap, speed, out=np.full(len(out), np.inf), where=speed > eps)
+            step[step <= eps] = np.inf
+            if len(step) and step.min() < best:
+                best, kind, who = float(step.min()), "join", int(out[step.argmin()])
         for pos, j in enumerate(act):
             if direction[pos] != 0.0:
                 step = -v[j] / direction[pos]
@@ -196,6 +231,31 @@ Solver = Callable[..., Fit]
 SOLVERS: dict[str, Solver] = {"ridge": ridge, "lasso": lasso}
 
 
+def weakest(active: np.ndarray, fit: Fit) -> int:
+    """The active feature with the smallest squared coefficient, ties to the smaller name."""
+    squared = np.where(active, fit.weights**2, np.inf)
+    return int(squared.argmin())
+
+
+def elimination_path(m: Moments, solver: Solver) -> Iterator[tuple[np.ndarray, Fit]]:
+    """Fits on all features, then without the weakest, and so on down to one; with each fit's features."""
+    active, fit = np.ones(m.p, bool), None
+    while active.any():
+        fit = solver(m, active, near=fit)
+        yield active.copy(), fit
+        active[weakest(active, fit)] = False
+
+
+def r2_from_moments(m: Moments, fit: Fit) -> float | None:
+    """R² of a fit on the rows that ``m`` sums up; None if all their labels are equal."""
+    xbar, ybar, cxx, cxy = m.centred()
+    total = float(m.gram[-1, -1] - m.n * ybar**2)
+    if total <= 1e-12 * m.gram[-1, -1]:
+        return None
+    w, missed = fit.weights, ybar - fit.intercept - xbar @ fit.weights
+    return 1.0 - float(total - 2 * w @ cxy + w @ cxx @ w + m.n * missed**2) / total
+
+
 def eliminate(
     m: Moments, solver: Solver, keep: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -206,15 +266,11 @@ def eliminate(
     rank of every feature: 1 when kept, 2 for the last one removed, and so on upwards.
     """
     p = m.p
-    active = np.ones(p, bool)
-    order: list[int] = []
-    while active.sum() > keep:
-        w = solver(m, active).weights
-        cand = np.flatnonzero(active)
-        sq = w[cand] ** 2
-        drop = int(cand[np.flatnonzero(sq == sq.min())[0]])
-        active[drop] = False
-        order.append(drop)
+    active, order = np.ones(p, bool), []
+    for active, fit in elimination_path(m, solver):
+        if active.sum() <= keep:
+            break
+        order.append(weakest(active, fit))
     rank = np.ones(p, int)
     for step, feature in enumerate(order):
         rank[feature] = 1 + len(order) - step
@@ -250,13 +306,17 @@ def score(folded: DataFrame, fits: list[tuple[str, int, Fit]]) -> DataFrame:
     )
 
 
-def predictions(train: DataFrame, fit: Fit) -> DataFrame:
-    """Prediction and residual per city for one fit."""
+def prediction(fit: Fit, features: str = "features") -> Column:
+    """What a fit predicts for a row of features."""
     w = F.array(*[F.lit(float(x)) for x in fit.weights])
-    pred = F.lit(float(fit.intercept)) + F.aggregate(
-        F.zip_with("features", w, lambda x, c: x * c), F.lit(0.0), lambda a, b: a + b
+    return F.lit(float(fit.intercept)) + F.aggregate(
+        F.zip_with(features, w, lambda x, c: x * c), F.lit(0.0), lambda a, b: a + b
     )
-    return train.select("city", "label", pred.alias("prediction")).withColumn(
+
+
+def predictions(train: DataFrame, fit: Fit) -> DataFrame:
+    """Prediction and residual per city for one fit."""
+    return train.select("city", "label", prediction(fit).alias("prediction")).withColumn(
         "residual", F.col("label") - F.col("prediction")
     )
 

@@ -124,10 +124,13 @@ class ModelRun:
 
     def __init__(self, spark: SparkSession, folder: str, k: int = FOLDS, n_vars: int = N_VARS):
         self.market = MarketPipeline(spark, folder, n_vars)
+        out = run_dir(spark, "market_models")
+        # Names, folds and training passes all read these rows, so each table is computed once.
+        self.market.normalized = write_table(self.market.normalized, f"{out}/normalized")
+        self.market.training = write_table(self.market.training, f"{out}/training")
         self.names = self.market.feature_names
         folded, self.n = models.with_folds(self.market.training, k)
-        # Every training pass reads these rows again.
-        self.folded = write_table(folded, f"{run_dir(spark, 'market_models')}/folded")
+        self.folded = write_table(folded, f"{out}/folded")
         self.moments = models.fold_moments(self.folded, len(self.names))
         self.k = k
 
@@ -216,6 +219,29 @@ def eliminated_cv_scores(spark: SparkSession, folder: str, keep: int = KEEP) ->
     return models.score(run.folded, fits)
 
 
+def feature_count_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """How well Ridge and Lasso predict with every number of features, over two folds, and the best number."""
+    run, rows = ModelRun(spark, folder, k=2), []
+    for name, solver in models.SOLVERS.items():
+        scores = [
+            [models.r2_from_moments(held_out, fit) for _, fit in models.elimination_path(run.rows(without=fold), solver)]
+            for fold, held_out in run.moments.items()
+        ]
+        known = [[r2 for r2 in at if r2 is not None] for at in zip(*scores)]
+        means = [sum(r2s) / len(r2s) if r2s else None for r2s in known][::-1]  # from one feature up
+        rounded = [-np.inf if mean is None else round(mean, 6) for mean in means]
+        best = rounded.index(max(rounded)) if rounded else None
+        rows += [(name, at + 1, mean, at == best) for at, mean in enumerate(means)]
+    return spark.createDataFrame(rows, "model string, features int, mean_r2 double, selected boolean")
+
+
+def new_city_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Ridge's prediction for every city with statistics but no known store revenue."""
+    run = ModelRun(spark, folder)
+    without_store = market.city_features(run.market.normalized).join(run.market.training, "city", "left_anti")
+    return without_store.select("city", models.prediction(run.fit("ridge")).alias("prediction"))
+
+
 # --- support vector regression --------------------------------------------------------------
 
 

@@ -87,3 +87,33 @@ def test_contiguous_folds(spark, n, k):
             expected[c] = fold
         start += size
     assert got == expected
+
+
+def _refitted(x, y, model, alpha):
+    """Removes one feature after the other, fitting anew each time; yields kept features and weights."""
+    kept = list(range(x.shape[1]))
+    while kept:
+        fit = getattr(models, model)(_moments(x[:, kept], y), alpha=alpha)
+        yield list(kept), fit
+        kept.remove(kept[int(np.argmin(fit.weights**2))])
+
+
+@pytest.mark.parametrize("model, alpha", [("ridge", 1.0), ("lasso", 0.1), ("lasso", 0.02)])
+@pytest.mark.parametrize("n", [60, 14])
+def test_elimination_path_equals_refitting_every_size(model, alpha, n):
+    x, y = _data(n, 16, 5)
+    held_x, held_y = _data(25, 16, 6)
+    solver = {"ridge": models.ridge, "lasso": lambda m, active, near: models.lasso(m, active, alpha, near)}[model]
+    found = list(models.elimination_path(_moments(x, y), solver))
+    assert len(found) == 16
+    for (active, fit), (kept, expected) in zip(found, _refitted(x, y, model, alpha)):
+        assert list(np.flatnonzero(active)) == kept
+        assert np.allclose(fit.weights[kept], expected.weights, atol=1e-8)
+        missed = held_y - held_x @ fit.weights - fit.intercept
+        r2 = 1 - (missed**2).sum() / ((held_y - held_y.mean()) ** 2).sum()
+        assert models.r2_from_moments(_moments(held_x, held_y), fit) == pytest.approx(r2, abs=1e-8)
+
+
+def test_equal_labels_have_no_r2():
+    x, y = _data(10, 4, 1)
+    assert models.r2_from_moments(_moments(x, y * 0 + 3.0), models.ridge(_moments(x, y))) is None
