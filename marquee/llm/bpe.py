@@ -4,15 +4,17 @@ Merging a word exactly takes a step per merge. Instead, the longest vocabulary e
 greedily from left to right, which is usually the right answer already. A sequence of tokens is the
 exact encoding if, and only if, every two neighbours are what merging their joint text gives. These
 pairs recur all the time, so a batch's pairs are checked together against the pairs judged before,
-and only words that hold a failing pair are merged exactly.
+and only words that hold a failing pair are merged exactly, from the failing pair outwards.
 
-Words recur too. Each is encoded once per Python worker and looked up after that.
+Words recur too. Each is encoded once per Python worker and looked up after that; when memory is full,
+those that haven't occurred for long are forgotten.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+from heapq import heapify, heappop, heappush
 from unicodedata import normalize
 
 import ahocorasick
@@ -26,6 +28,8 @@ from marquee.llm.batches import add_columns, texts_of
 
 #: Entries a worker remembers before it starts afresh; bounds its memory, not what it can encode.
 REMEMBERED_WORDS = 500_000
+#: From so many letters on, merging keeps its order in a heap.
+LONG_WORD = 100
 _WORD_END = "</w>"
 _SPACE = regex.compile(r"\s+")
 
@@ -64,10 +68,16 @@ class Vocabulary:
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self._piece = regex.compile(split["pattern"]["Regex"])
         self._letters = byte_letters()
+        #: Whether a word of plain letters is always one piece.
+        self._letters_join = self._piece.findall("plain") == ["plain"] and not any(map(str.isalpha, self.special))
+        self._decimals = list(map(str, range(self.size)))
         self._pair_codes, self._pair_fits = np.empty(0, np.int64), np.empty(0, bool)
+        self._joint: dict[int, list[int] | None] = {}
 
     def pieces(self, word: str) -> list[str | int]:
         """A word's pieces in byte letters, and special tokens as their ids."""
+        if self._letters_join and word.isascii() and word.isalpha():
+            return [word.lower()]
         if word.isascii() and word.isprintable() and not self._special.search(word):
             # Printable ASCII stands for itself.
             return self._piece.findall(word.lower())
@@ -93,6 +103,8 @@ class Vocabulary:
 
     def merged(self, symbols: list[str]) -> list[str]:
         """Exact merging: join the neighbours whose merge comes first in the vocabulary, again and again."""
+        if len(symbols) > LONG_WORD:
+            return self._merged_by_heap(symbols)
         ranks, never = self.ranks, len(self.ranks)
         order = [ranks.get(pair, never) for pair in zip(symbols, symbols[1:])]
         while order and (first := min(order)) < never:
@@ -105,6 +117,26 @@ class Vocabulary:
                 order[at] = ranks.get((symbols[at], symbols[at + 1]), never)
         return symbols
 
+    def _merged_by_heap(self, symbols: list[str | None]) -> list[str]:
+        """The same, with waiting merges in a heap, so that the time hardly grows faster than the word."""
+        ranks, end = self.ranks, len(symbols)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        heap = [(ranks[pair], at, *pair) for at, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+        heapify(heap)
+        while heap:
+            _, at, left, right = heappop(heap)
+            following = after[at]
+            if symbols[at] != left or following == end or symbols[following] != right:
+                continue  # one of both has been merged since
+            symbols[at], symbols[following] = left + right, None
+            after[at] = following = after[following]
+            if following < end:
+                before[following] = at
+            for first, second in ((before[at], at), (at, following)):
+                if first >= 0 and second < end and (pair := (symbols[first], symbols[second])) in ranks:
+                    heappush(heap, (ranks[pair], first, *pair))
+        return [symbol for symbol in symbols if symbol is not None]
+
     def exact(self, piece: str) -> list[int]:
         return [self.ids[s] for s in self.merged([*piece[:-1], piece[-1] + _WORD_END])]
 
@@ -115,7 +147,7 @@ class Vocabulary:
         known[known] = self._pair_codes[at[known]] == codes[known]
         if not known.all():
             fresh = np.unique(codes[~known])
-            fits = np.fromiter((self._keeps(*divmod(int(c), self.size)) for c in fresh), bool, len(fresh))
+            fits = np.fromiter((self.joint(int(c)) is None for c in fresh), bool, len(fresh))
             if len(self._pair_codes) > 4 * REMEMBERED_WORDS:
                 self._pair_codes, self._pair_fits = fresh[:0], fits[:0]
                 return self.fits(codes)
@@ -124,13 +156,41 @@ class Vocabulary:
             at = np.searchsorted(self._pair_codes, codes)
         return self._pair_fits[at]
 
-    def _keeps(self, left: int, right: int) -> bool:
-        a, b = self.names[left], self.names[right]
-        ended = b.endswith(_WORD_END) and b != _WORD_END
-        letters = [*a, *(b.removesuffix(_WORD_END) if ended else b)]
-        if ended:
-            letters[-1] += _WORD_END
-        return self.merged(letters) == [a, b]
+    def joint(self, code: int) -> list[int] | None:
+        """What merging makes of the joint text of two neighbours; None if it keeps them."""
+        if code not in self._joint:
+            if len(self._joint) > 4 * REMEMBERED_WORDS:
+                self._joint.clear()
+            left, right = divmod(code, self.size)
+            a, b = self.names[left], self.names[right]
+            ended = b.endswith(_WORD_END) and b != _WORD_END
+            letters = [*a, *(b.removesuffix(_WORD_END) if ended else b)]
+            if ended:
+                letters[-1] += _WORD_END
+            tokens = [self.ids[s] for s in self.merged(letters)]
+            self._joint[code] = None if tokens == [left, right] else tokens
+        return self._joint[code]
+
+    def mended(self, piece: str, tokens: list[int]) -> list[int]:
+        """The exact tokens of a piece of which some neighbours don't fit.
+
+        Such neighbours are replaced by what merging makes of their joint text, until all fit. That is the exact
+        encoding, as any sequence whose neighbours all fit. If it takes too long, the piece is merged whole.
+        """
+        known, size = self._joint, self.size
+        done, rest = [tokens[0]], tokens[:0:-1]
+        for _ in range(4 * len(tokens) + 16):
+            if not rest:
+                return done
+            if done:
+                code = done[-1] * size + rest[-1]
+                better = known[code] if code in known else self.joint(code)
+                if better is not None:
+                    done.pop()
+                    rest[-1:] = better[::-1]
+                    continue
+            done.append(rest.pop())
+        return done if not rest else self.exact(piece)
 
     def encode_words(self, words: list[bytes]) -> list[str]:
         """Token ids of each word, as decimals joined by one space."""
@@ -141,11 +201,13 @@ class Vocabulary:
         inner = owner[:-1] == owner[1:]
         wrong[owner[:-1][inner][~self.fits((tokens[:-1] * self.size + tokens[1:])[inner])]] = True
         bounds = np.searchsorted(owner, np.arange(len(pieces) + 1)).tolist()
-        decimals = list(map(str, tokens.tolist()))
+        tokens = tokens.tolist()
+        decimal = self._decimals.__getitem__
         encoded: dict[str | int, str] = {i: str(i) for i in self.special.values()}
         for i, (piece, failed) in enumerate(zip(pieces, wrong.tolist())):
-            encoded[piece] = " ".join(map(str, self.exact(piece)) if failed else decimals[bounds[i] : bounds[i + 1]])
-        return [" ".join(map(encoded.__getitem__, word)) for word in split]
+            own = tokens[bounds[i] : bounds[i + 1]]
+            encoded[piece] = " ".join(map(decimal, self.mended(piece, own) if failed else own))
+        return [encoded[word[0]] if len(word) == 1 else " ".join(map(encoded.__getitem__, word)) for word in split]
 
 
 def _closed(entry: str) -> str:
@@ -159,15 +221,19 @@ class Codec:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.ids: dict[bytes, str] = {}
+        self.older: dict[bytes, str] = {}
 
     def encode(self, texts: list[bytes]) -> list[str]:
         """Decimal ids joined by one space, per text."""
         out = []
         for start in range(0, len(texts), 256):
             split = [text.split() for text in texts[start : start + 256]]
-            if len(self.ids) > REMEMBERED_WORDS:
-                self.ids.clear()
-            fresh = list(set().union(*split) - self.ids.keys())
+            if len(self.ids) > REMEMBERED_WORDS // 2:
+                self.ids, self.older = {}, self.ids  # words that still occur come back from there
+            missing = set().union(*split) - self.ids.keys()
+            again = missing & self.older.keys()
+            self.ids.update((word, self.older[word]) for word in again)
+            fresh = list(missing - again)
             self.ids.update(zip(fresh, self.vocabulary.encode_words(fresh)))
             out += [" ".join(filter(None, map(self.ids.__getitem__, words))) for words in split]
         return out
