@@ -2,13 +2,14 @@
 
 The kernel compares words by their letter triples in order, gaps allowed: a triple counts less the
 wider it is spread. So an insult with inserted or missing letters still resembles itself. Letters are
-compared without case or accents, and anything else inside a word is skipped. Single letters in a row
-are read as one spelled-out word.
+compared without case, and anything else inside a word is skipped. Single letters in a row are read as one
+spelled-out word.
 
 The machine is trained on labelled sentences. A sentence that also occurs in a harmless document is
 harmless, and words that set toxic sentences apart become examples. A word's features are its kernel
 values with landmarks: every toxic example, so that none is forgotten, and every harmless example that
-resembles one, so that tolerance for altered insults doesn't reach common words spelled like them.
+resembles one, so that tolerance for altered insults doesn't reach common words spelled like them. The
+landmarks' own kernel matrix turns these values into Nyström features, on which the machine is linear.
 """
 
 from __future__ import annotations
@@ -45,19 +46,27 @@ REACH = 5
 #: Codes of letters: a start mark, a to z, a few that other letters share, and an end mark; 0 is none.
 END = 41
 LETTERS = END + 1
+BREAK = 255
+ASCII_CODES = np.array([c - 95 if 97 <= c <= 122 else BREAK if c == 10 else 0 for c in range(128)], np.uint8)
+#: Longer words, such as text without spaces, are looked at in pieces that overlap by half.
+LONG_WORD = 64
 _SPELLED = re.compile(r"(?<!\S)\w(?:[ ]\w){2,}(?!\S)")
 EDGES = ".,;:!?()[]{}<>\"'`*_~#$%&|-"
 _SENTENCE = r"[.!?\n]+"
 
 
-def letter_codes(word: str) -> list[int]:
-    """A code per letter, case aside, between two start and two end marks; what isn't a letter is left out."""
-    word = word.lower()
-    if word.isascii():
-        codes = [c - 95 for c in word.encode() if 97 <= c <= 122]
-    else:
-        codes = [ord(c) - 95 if "a" <= c <= "z" else 28 + ord(c) % 13 for c in word if c.isalpha()]
-    return [1, 1, *codes, END, END] if codes else []
+Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def _codes(text: str) -> np.ndarray:
+    """A code per character: 0 for what isn't a letter, ``BREAK`` for the line break between words."""
+    if text.isascii():
+        return ASCII_CODES[np.frombuffer(text.encode(), np.uint8)]
+    points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
+    codes = ASCII_CODES[np.minimum(points, 127)]
+    others, at = np.unique(points[points > 127], return_inverse=True)
+    codes[points > 127] = np.array([28 + c % 13 if chr(c).isalpha() else 0 for c in others.tolist()], np.uint8)[at]
+    return codes
 
 
 def _steps() -> list[tuple[int, int, float]]:
@@ -74,10 +83,23 @@ def _triples(table: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
 
 
 def _padded(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    codes = [letter_codes(word) for word in words]
-    lengths = np.fromiter(map(len, codes), np.int64, len(codes))
-    table = np.zeros((len(codes), max(int(lengths.max(initial=0)), REACH + 1)), np.int64)
-    table[np.arange(table.shape[1]) < lengths[:, None]] = [c for word in codes for c in word]
+    """A row of letter codes per word, between two start and two end marks, and the rows' lengths.
+
+    Case doesn't count, and anything but letters is left out. Letters outside a to z share a few codes. A word
+    without letters has an empty row.
+    """
+    text = "\n".join(words).lower()
+    codes = _codes(text)
+    word = np.cumsum(codes == BREAK)
+    letters = (codes > 0) & (codes != BREAK)
+    word, codes = word[letters], codes[letters]
+    many = np.bincount(word, minlength=len(words))[: len(words)]
+    lengths = np.where(many > 0, many + 4, 0)
+    table = np.zeros((len(words), max(int(lengths.max(initial=0)), REACH + 1)), np.int32)
+    table[word, np.arange(len(word)) - (np.cumsum(many) - many)[word] + 2] = codes
+    some = np.flatnonzero(many)
+    table[some, :2] = 1
+    table[some, many[some] + 2] = table[some, many[some] + 3] = END
     return table, lengths
 
 
@@ -105,53 +127,48 @@ class Landmarks:
 
     def __init__(self, words: list[str]):
         self.many = max(len(words), 1)
-        table, _ = _padded(words)
         pairs, weights = [], []
-        for triples, weight in _triples(table):
+        for triples, weight in _triples(_padded(words)[0]):
             word, place = np.nonzero(triples)
-            pairs.append(triples[word, place] * self.many + word)
+            pairs.append(triples[word, place].astype(np.int64) * self.many + word)
             weights.append(np.full(len(word), weight))
         keys, at = np.unique(np.concatenate(pairs), return_inverse=True)
         parts = np.bincount(at, np.concatenate(weights), len(keys))
         triples, self.words = np.divmod(keys, self.many)
-        self.parts = parts / np.sqrt(np.bincount(self.words, parts**2, self.many))[self.words]
+        self.parts = (parts / np.sqrt(np.bincount(self.words, parts**2, self.many))[self.words]).astype(np.float32)
         self.counts = np.bincount(triples, minlength=LETTERS**3)
         self.starts = np.cumsum(self.counts) - self.counts
-        self.best = np.zeros(LETTERS**3)
-        np.maximum.at(self.best, triples, self.parts)
+        self.known = self.counts > 0
 
-    def kernel(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def kernel(self, words: list[str]) -> Cells:
         """Pairs of a word and a landmark that are alike, by their positions, and their likeness up to 1."""
         order = np.array(sorted(range(len(words)), key=lambda i: len(words[i])), np.int64)
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for start in range(0, len(order), 2048):
-            chosen = order[start : start + 2048]
+        step = min(max(CELLS // self.many, 1), 1024)
+        for start in range(0, len(order), step):
+            chosen = order[start : start + step]
             table, lengths = _padded([words[i] for i in chosen])
-            sizes = _size(lengths)
-            # No landmark can be nearer than the best one for each triple would be.
-            limit = sum(weight * self.best[triples].sum(1) for triples, weight in _triples(table)) / sizes
-            near = np.flatnonzero(limit >= NEAREST)
-            step = max(CELLS // self.many, 1)
-            for some in (near[i : i + step] for i in range(0, len(near), step)):
-                word, mark, likeness = self._compare(table[some], sizes[some])
-                found.append((chosen[some[word]], mark, np.exp(SHARPNESS * (np.minimum(likeness, 1) - 1))))
+            total, sizes = self._products(table), _size(lengths)
+            near = np.flatnonzero(total.max(1, initial=0) >= NEAREST * sizes)
+            if len(near):
+                # A triple that recurs makes a word larger than its length tells.
+                likeness = total[near] / _exact_sizes(table[near])[:, None]
+                word, mark = np.nonzero(likeness >= NEAREST)
+                found.append((chosen[near[word]], mark, np.exp(SHARPNESS * (np.minimum(likeness[word, mark], 1) - 1))))
         return tuple(map(np.concatenate, zip(*found)))
 
-    def _compare(self, table: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        total = np.zeros(len(table) * self.many)
+    def _products(self, table: np.ndarray) -> np.ndarray:
+        """Kernel values of a table of words with every landmark, before they are scaled by the words' sizes."""
+        found = []
         for triples, weight in _triples(table):
-            word, place = np.nonzero(self.counts[triples])
-            triple = triples[word, place]
-            counts = self.counts[triple]
-            at = np.arange(counts.sum()) + np.repeat(self.starts[triple] - np.cumsum(counts) + counts, counts)
-            total += weight * np.bincount(np.repeat(word * self.many, counts) + self.words[at], self.parts[at], len(total))
-        total = total.reshape(len(table), self.many) / sizes[:, None]
-        # A triple that recurs makes a word larger than its length tells.
-        near = np.flatnonzero(total.max(1, initial=0) >= NEAREST)
-        if len(near):
-            total[near] *= (sizes[near] / _exact_sizes(table[near]))[:, None]
-        word, mark = np.nonzero(total >= NEAREST)
-        return word, mark, total[word, mark]
+            triples = triples.ravel()
+            place = np.flatnonzero(self.known[triples])
+            found.append((place // (len(triples) // len(table)), triples[place], np.full(len(place), weight)))
+        word, triple, weight = map(np.concatenate, zip(*found))
+        counts = self.counts[triple]
+        at = np.arange(counts.sum()) + np.repeat(self.starts[triple] - np.cumsum(counts) + counts, counts)
+        cells = np.repeat(word * self.many, counts) + self.words[at]
+        return np.bincount(cells, np.repeat(weight, counts) * self.parts[at], len(table) * self.many).reshape(-1, self.many)
 
 
 @dataclass
@@ -195,8 +212,13 @@ class Machine:
 def words_of(text: bytes) -> set[str]:
     """Distinct words of a text; letters spelled out with spaces between them are one more word."""
     plain = text.decode("utf-8", "replace").lower()
-    words = {word.strip(EDGES) for word in set(plain.split())}
+    words = {word if word.isalnum() else word.strip(EDGES) for word in set(plain.split())}
     words.update(spelled.replace(" ", "") for spelled in _SPELLED.findall(plain))
+    if max(map(len, words), default=0) <= LONG_WORD:
+        return words
+    for word in [word for word in words if len(word) > LONG_WORD]:
+        words.remove(word)
+        words.update(word[at : at + LONG_WORD] for at in range(0, len(word) - LONG_WORD // 2, LONG_WORD // 2))
     return words
 
 
@@ -245,34 +267,47 @@ def fit_machine(examples: list[tuple[str, int, int]]) -> Machine:
         weights[signs == side] *= COST / weights[signs == side].sum()
     toxic = np.flatnonzero(signs > 0)
     near = np.unique(Landmarks([words[i] for i in toxic]).kernel(words)[0])
-    landmarks = Landmarks([words[i] for i in np.union1d(toxic, near)])
-    factors, offset = _separate(landmarks.kernel(words), landmarks.many, signs, weights)
-    return Machine(landmarks, factors, offset)
+    chosen = [words[i] for i in np.union1d(toxic, near)]
+    landmarks = Landmarks(chosen)
+    whitening = nystroem(landmarks.kernel(chosen), landmarks.many)
+    factors, offset = _separate(landmarks.kernel(words), whitening, signs, weights)
+    return Machine(landmarks, whitening @ factors, offset)
+
+
+def nystroem(cells: Cells, many: int) -> np.ndarray:
+    """Turns kernel values with the landmarks into features whose inner products approximate the kernel.
+
+    It is the inverse root of the landmarks' own kernel matrix, without the directions that hardly occur.
+    """
+    own = np.zeros((many, many))
+    own[cells[0], cells[1]] = cells[2]
+    sizes, directions = np.linalg.eigh((own + own.T) / 2)
+    kept = sizes > 1e-3 * sizes.max()
+    return directions[:, kept] / np.sqrt(sizes[kept])
 
 
-def _separate(cells: tuple[np.ndarray, np.ndarray, np.ndarray], width: int, signs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
-    """Linear machine with squared hinge loss, by Newton steps, on rows given by their nonzero ``cells``.
+def _separate(cells: Cells, whitening: np.ndarray, signs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
+    """Linear machine with squared hinge loss on Nyström features, by Newton steps.
 
-    Each step is solved by conjugate gradients, so memory grows with the cells and not with the
-    square of the landmarks.
+    ``cells`` are the rows' nonzero kernel values. Each step is solved by conjugate gradients.
     """
     row, column, value = cells
-    ridge = np.append(np.ones(width), 1e-6)
+    ridge = np.append(np.ones(whitening.shape[1]), 1e-6)
 
     def rows(factors: np.ndarray) -> np.ndarray:
-        return np.bincount(row, value * factors[column], len(signs)) + factors[-1]
+        return np.bincount(row, value * (whitening @ factors[:-1])[column], len(signs)) + factors[-1]
 
     def columns(sides: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(column, value * sides[row], width), sides.sum())
+        return np.append(np.bincount(column, value * sides[row], len(whitening)) @ whitening, sides.sum())
 
-    factors = np.zeros(width + 1)
+    factors = np.zeros(len(ridge))
     for _ in range(50):
         held = weights * (signs * rows(factors) < 1)
-        scale = ridge + np.append(np.bincount(column, value**2 * held[row], width), held.sum())
+        scale = ridge + np.append(np.bincount(column, value**2 * held[row], len(whitening)) @ whitening**2, held.sum())
         step, left = factors.copy(), columns(held * (signs - rows(factors))) - ridge * factors
         way = left / scale
         size = first = left @ way
-        for _ in range(100):
+        for _ in range(3000):
             if size <= 1e-8 * first:
                 break
             bend = columns(held * rows(way)) + ridge * way

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -156,10 +159,8 @@ def test_fingerprints_follow_edits(docs, texts):
 
 
 def test_tokens_equal_the_library(docs, texts):
-    from tokenizers import Tokenizer
-
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    library = Tokenizer.from_file(path)
+    library = tokenizers.Tokenizer.from_file(path)
     tokens = bpe.encode_texts(docs, path)
     decoded = {r["doc_id"]: (r["token_ids"], r["text"]) for r in bpe.decode_tokens(tokens, path).collect()}
     for i, text in enumerate(texts):
@@ -197,3 +198,39 @@ def test_empty_tables(spark):
     assert mixing.mix_sources(docs).count() == fingerprints.compare_with_edits(docs).count() == 0
     assert quality.judge(docs, quality.train(docs, labels)).count() == 0
     assert toxicity.add_toxicity(docs, toxicity.train(docs, labels)).count() == 0
+
+
+def test_long_words_are_encoded_exactly_in_little_time():
+    """Random letters hold many neighbours that don't fit; the time limit is far above what linear work needs."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, pick = tokenizers.Tokenizer.from_file(path), random.Random(5)
+    library.no_truncation()
+    vocabulary = bpe.Vocabulary(path)
+    codec, started = bpe.Codec(vocabulary), time.monotonic()
+    for letters, length in (("abcdefghijklmnopqrstuvwxyz", 200_000), ("ab", 20_000), ("thein", 500), ("éàñ漢字", 3000)):
+        word = "".join(pick.choice(letters) for _ in range(length))
+        expected = library.encode(word, add_special_tokens=False).ids
+        assert codec.encode([word.encode()]) == [" ".join(map(str, expected))]
+        if letters != "éàñ漢字":
+            assert vocabulary.exact(word) == expected
+    assert time.monotonic() - started < 60
+
+
+def test_text_without_spaces_is_searched_in_pieces():
+    """Made-up words; a million letters in a row must neither hide the insult nor need much memory."""
+    machine = toxicity.fit_machine([("grobbnik", 9, 0), ("snurfel", 9, 0), ("table", 0, 9), ("window", 0, 9), ("market", 0, 9)])
+    long = "漢字" * 500_000
+    found = machine.strongest([long.encode(), b"a window, a market", "a gro-bbnik".encode(), b"grobxbnik", b""])
+    assert list(found[:, 0] > 0) == [False, False, True, True, False]
+    assert max(map(len, toxicity.words_of(long.encode()))) <= toxicity.LONG_WORD
+
+
+def test_nystroem_features_reproduce_the_landmarks_kernel():
+    words = ["grobbnik", "grobnik", "snurfel", "snurfels", "table"]
+    landmarks = toxicity.Landmarks(words)
+    row, column, value = landmarks.kernel(words)
+    kernel = np.zeros((5, 5))
+    kernel[row, column] = value
+    features = kernel @ toxicity.nystroem((row, column, value), 5)
+    assert np.allclose(np.diag(kernel), 1) and kernel[0, 1] > 0.5 > kernel[0, 4]
+    assert np.allclose(features @ features.T, kernel, atol=0.01)
