@@ -29,6 +29,10 @@ from marquee.session import ship_package
 
 C_DEFAULT = 1.0
 EPSILON_DEFAULT = 0.2
+#: Width of the rounded kink, relative to the labels' spread, at which a warm start begins.
+WARM = 1e-4
+#: What an objective may exceed its lower bound by, relative to it.
+PROVEN = 1e-8
 
 
 @dataclass
@@ -128,9 +132,13 @@ def fit_many(
     shrink: float = 0.01,
     rel_h_min: float = 1e-9,
     max_passes: int = 150,
+    start: dict[object, Fit] | None = None,
 ) -> dict[object, Fit]:
     """Train every spec at once; returns the fitted weights and intercept per key.
 
+    ``start`` holds fits that are close already, such as those of nearly the same features; training then
+    begins at a sharper loss.
+
     Steps are damped (Levenberg-Marquardt): an accepted step lowers the damping, a step
     that raises the smoothed objective is retried with more damping, computed from the
     stored gradient and Hessian, so only accepted points cost a pass. Raises when
@@ -142,9 +150,11 @@ def fit_many(
     for s in specs:
         s.theta = np.zeros(p + 1)
         s.theta[p] = float(stats["mean"] or 0.0)
+        if start:
+            s.theta = np.append(start[s.key].weights * s.active, start[s.key].intercept)
         s.trial = s.theta.copy()
         s.objective, s.done, s.settled, s.damping = np.inf, False, False, 1e-6
-    h, h_min = scale, rel_h_min * scale
+    h, h_min = scale * (WARM if start else 1.0), rel_h_min * scale
     for _ in range(max_passes):
         live = [s for s in specs if not s.done]
         if not live:
@@ -181,20 +191,94 @@ def fit_many(
     return {s.key: Fit(s.theta[:p].copy(), float(s.theta[p])) for s in specs}
 
 
+def prove(
+    folded: DataFrame,
+    p: int,
+    fits: dict[int, Fit],
+    c: float = C_DEFAULT,
+    eps: float = EPSILON_DEFAULT,
+    rel_width: float = 1e-9,
+) -> dict[int, tuple[Fit, float]]:
+    """Each fit with its middle intercept and its objective, proven to be the least up to ``PROVEN``.
+
+    ``fits`` has the fold that each was trained without, 0 for none. A row's pull on the fit is a feasible point of
+    the dual problem, whose value is a lower bound of every objective; a fit that isn't that close to
+    its bound raises. For given weights the loss is least where as many of the points ``y - x·w ± epsilon`` lie
+    below the intercept as above, so any median of them is optimal, and the middle one is taken.
+    """
+    ship_package(folded.sparkSession)
+    width = rel_width * float(folded.agg(F.stddev_pop("label")).first()[0] or 1.0)
+    folds, weights = list(fits), np.array([fit.weights for fit in fits.values()]).reshape(len(fits), p)
+    pulled_from = np.array([fit.intercept for fit in fits.values()])
+    at = pulled_from.copy()
+
+    def partial(batches, at):
+        for pdf in batches:
+            x = np.vstack([np.empty((0, p)), *pdf["features"].to_numpy()]).astype(float)
+            y, fold = pdf["label"].to_numpy(float), pdf["fold"].to_numpy()
+            for k, left_out in enumerate(folds):
+                rows = fold != left_out if left_out else np.ones(len(y), bool)
+                xk, yk = x[rows], y[rows]
+                r = yk - xk @ weights[k]
+                points = np.concatenate([r - eps, r + eps])
+                below, above = points[points < at[k] - 4 * width], points[points > at[k] + 4 * width]
+                off = r - pulled_from[k]
+                edge, side = (np.abs(off) - eps) / width, np.sign(off)
+                part = np.clip(edge, 0.0, 1.0)
+                pull = c * side * part
+                # How far rows at an edge could pull less, and more, without leaving what the dual problem allows.
+                room = np.where([side > 0, side < 0], 1.0, 1.0 - part) * (np.abs(edge - 0.5) < 5)
+                sums = [len(yk), len(below), len(above), c * np.maximum(np.abs(r - at[k]) - eps, 0).sum(), pull.sum(), pull @ yk - eps * np.abs(pull).sum()]
+                sums += [*room.sum(1), *(room @ yk), *(pull @ xk), *(room @ xk).ravel()]
+                yield pd.DataFrame({"m": k, "i": np.arange(len(sums)), "s": sums, "most": np.nan})
+                yield pd.DataFrame({"m": k, "i": [-1, -2], "s": 0.0, "most": [below.max(initial=-np.inf), -above.min(initial=np.inf)]})
+
+    for _ in range(50):
+        found = (
+            folded.select("features", "label", "fold")
+            .mapInPandas(lambda batches, at=at.copy(): partial(batches, at), "m int, i int, s double, most double")
+            .groupBy("m", "i").agg(F.sum("s").alias("s"), F.max("most").alias("most")).orderBy("m", "i").toPandas()
+        )
+        moved, out = at.copy(), {}
+        for k, part in found.groupby("m"):
+            (highest_above, highest_below), sums = part["most"].to_numpy()[:2], part["s"].to_numpy()[2:]
+            rows, below, above, loss, excess, dual = sums[:6]
+            low = highest_below if below >= rows else at[k] if above <= rows else -highest_above
+            high = -highest_above if above >= rows else at[k] if below <= rows else highest_below
+            moved[k] = (low + high) / 2
+            objective = 0.5 * float(weights[k] @ weights[k]) + loss
+            # Pulls must cancel out; rows at an edge take the rounding error on.
+            way = 0 if excess > 0 else 1
+            room, room_y, pulls, room_x = sums[6 + way], sums[8 + way], sums[10 : 10 + p], sums[10 + p * (1 + way) : 10 + p * (2 + way)]
+            share = excess / room if room else excess
+            pulls = pulls - share * room_x
+            bound = dual - share * room_y - eps * abs(share) * room - 0.5 * float(pulls @ pulls) if abs(share) < c else -np.inf
+            out[folds[k]] = (Fit(weights[k], float(at[k])), float(objective), float(bound))
+        if np.abs(moved - at).max(initial=0.0) <= 4 * width:
+            break
+        at = moved
+    else:
+        raise RuntimeError("no middle intercept found")
+    for fold, (_, objective, bound) in out.items():
+        if objective - bound > PROVEN * abs(objective):
+            raise RuntimeError(f"fit without fold {fold} has objective {objective}, but only {bound} is proven")
+    return {fold: (fit, objective) for fold, (fit, objective, _) in out.items()}
+
+
 def eliminate_many(
     folded: DataFrame, p: int, keys: list[tuple[object, int | None]], keep: int, **kw
 ) -> dict[object, tuple[Fit, np.ndarray]]:
     """Recursive feature elimination for several trainings at once (smallest w² dropped)."""
     active = {key: np.ones(p, bool) for key, _ in keys}
-    without = dict(keys)
+    without, fits = dict(keys), {}
     while any(a.sum() > keep for a in active.values()):
         specs = [Spec(k, without[k], active[k]) for k in active if active[k].sum() > keep]
-        fits = fit_many(folded, p, specs, **kw)
-        for key, fit in fits.items():
+        fits |= fit_many(folded, p, specs, start=fits or None, **kw)
+        for key, fit in ((spec.key, fits[spec.key]) for spec in specs):
             cand = np.flatnonzero(active[key])
             sq = fit.weights[cand] ** 2
             active[key][cand[np.flatnonzero(sq == sq.min())[0]]] = False
-    final = fit_many(folded, p, [Spec(k, without[k], active[k]) for k in active], **kw)
+    final = fit_many(folded, p, [Spec(k, without[k], active[k]) for k in active], start=fits or None, **kw)
     return {k: (final[k], active[k]) for k in active}
 
 

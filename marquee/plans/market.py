@@ -261,6 +261,16 @@ def linear_svr_fit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double, intercept double")
 
 
+def linear_svr_fit_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """R² of the linear SVR on its training cities (fold 0) and on five folds, with each fit's proven objective."""
+    run = ModelRun(spark, folder)
+    p = len(run.names)
+    proven = svr.prove(run.folded, p, svr.fit_many(run.folded, p, _svr_specs(run, p)))
+    objectives = spark.createDataFrame([(fold, objective) for fold, (_, objective) in proven.items()], "fold int, objective double")
+    scores = models.score(run.folded, [("linear_svr", fold, fit) for fold, (fit, _) in proven.items()])
+    return objectives.join(scores, "fold").select("fold", "objective", "r2")
+
+
 def _linear_svr_rows(run: ModelRun, keep: int) -> list[tuple[str, bool, models.Fit, int]]:
     p = len(run.names)
     plain = svr.fit_many(run.folded, p, _svr_specs(run, p))
