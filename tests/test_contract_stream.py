@@ -1,11 +1,16 @@
 """Sales and contracts as streams: whatever comes first, the same sales are released as in a batch run."""
 
 import datetime as dt
+import shutil
 import tempfile
+import time
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from marquee import schemas
 from marquee.operators import contracts, enrich, feeds
 from marquee.streaming.contracts import match_contracts, released_sales, waiting_sales
@@ -61,3 +66,29 @@ def test_released_sales_equal_the_batch_join(spark, sales_first):
     assert Counter(released_sales(events).collect()) == Counter(expected.collect())
     waiting = located.join(terms, (located.vendor_id == terms.vendor_id) & located.month.between(terms.lo, terms.hi), "left_anti").where("vendor_id is not null")
     assert Counter(waiting_sales(events).collect()) == Counter(waiting.collect())
+
+
+def test_many_titles_are_matched_together(spark):
+    base, titles = tempfile.mkdtemp(prefix="run-", dir="/tmp"), 60_000
+    landing = Landing(*[f"{base}/{name}" for name in ("apple", "cable", "google")])
+    # Made-up sales and contracts, one of each per title; every third contract is entered after the sale.
+    ids = spark.range(titles).withColumn("vendor_identifier", F.concat(F.lit("V"), "id"))
+    one_sale = spark.createDataFrame([sale("V", 5, 1)], schemas.APPLE_FEED).drop("vendor_identifier")
+    one_contract = spark.createDataFrame([contract("V", "Title", day(4), day(6))], schemas.TITLE_CONTRACTS).drop("vendor_identifier")
+    ids.crossJoin(one_sale).select(*schemas.APPLE_FEED.fieldNames()).write.parquet(landing.apple)
+    for path, schema in [(landing.cable, schemas.CABLE_FEED), (landing.google, schemas.GOOGLE_FEED)]:
+        spark.createDataFrame([], schema).write.parquet(path)
+    regions = spark.createDataFrame([("BR", "Brasil")], schemas.COUNTRY_REGIONS)
+    start = time.monotonic()
+    for late in (False, True):
+        entered = ids.where((F.col("id") % 3 == 0) == late).crossJoin(one_contract).select(*schemas.TITLE_CONTRACTS.fieldNames())
+        entered.write.mode("append").parquet(f"{base}/contracts")
+        match_contracts(spark, landing, f"{base}/contracts", regions, f"{base}/events", f"{base}/checkpoint").awaitTermination()
+        events = spark.read.parquet(f"{base}/events")
+        assert released_sales(events).select("vendor_id").distinct().count() == released_sales(events).count() == (titles if late else titles * 2 // 3)
+        assert waiting_sales(events).count() == (0 if late else titles // 3)
+    assert time.monotonic() - start < 60
+    # A copy stands for what a job leaves that stops before the end of a micro-batch.
+    written = next(path for path in Path(f"{base}/events/batch=0").iterdir() if path.is_dir())
+    shutil.copytree(written, f"{base}/events/batch=0/attempt=astopped", ignore=shutil.ignore_patterns("kind=done"))
+    assert released_sales(spark.read.parquet(f"{base}/events")).count() == titles
