@@ -6,8 +6,8 @@ unchanged, and write with a checkpoint so that a stopped job resumes where it le
 
 * Parquet sinks keep a commit log next to the data, so a replayed micro-batch never lands
   twice and readers only see committed files.
-* The Accrual report is an aggregate kept in the state store; each micro-batch's changed
-  rows are written under their batch id, and the report is the latest committed row per key.
+* The Accrual report is a sum, so each micro-batch writes the sums of its own sales under its batch
+  id, and the report adds them up. No state grows with the report.
 """
 
 from __future__ import annotations
@@ -109,9 +109,9 @@ def maintain_accrual(
 ) -> StreamingQuery:
     """Keep the Accrual report current as sales arrive, pricing them with static lookups.
 
-    Late lines update the month of their sale. Each micro-batch writes the report rows it
-    changed under ``table/batch=<id>``; ``read_accrual`` takes the latest row of every key. A
-    replayed batch writes the same rows to a folder of its own, so readers never miss any.
+    Late lines update the month of their sale. Each micro-batch writes the report of its own sales
+    under ``table/batch=<id>``; ``read_accrual`` adds these up. A replayed batch writes the same rows
+    to a folder of its own, and readers take one complete folder per batch.
     """
     lookups = read_lookups(spark, lookup_folder)
     periods = feeds.with_period(feeds.clean_sales(feed_stream(spark, landing, files_per_batch)))
@@ -124,25 +124,14 @@ def maintain_accrual(
             )
         )
     )
-    report = reports.accrual_report(priced)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{table}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+        reports.accrual_report(batch).write.parquet(f"{table}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
-    return (
-        report.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return priced.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def read_accrual(spark: SparkSession, table: str) -> DataFrame:
-    """The Accrual report kept by ``maintain_accrual``: the latest row of every key."""
-    log = spark.read.option("basePath", table).parquet(*complete_tables(spark, f"{table}/batch=*/attempt=*"))
-    amounts = F.struct(*[F.col(c) for c in reports.ACCRUAL_AMOUNTS])
-    latest = log.groupBy(*reports.ACCRUAL_KEY).agg(
-        F.max_by(amounts, "batch").alias("a")
-    )
-    return latest.select(*reports.ACCRUAL_KEY, *[F.col(f"a.{c}") for c in reports.ACCRUAL_AMOUNTS])
+    """The Accrual report kept by ``maintain_accrual``: the sums of all micro-batches, each taken once."""
+    attempts = {path.rsplit("/", 2)[1]: path for path in complete_tables(spark, f"{table}/batch=*/attempt=*")}
+    return reports.accrual_report(spark.read.parquet(*attempts.values()))

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import ledger, market
+from marquee.operators import feeds, ledger, market
 from marquee.plans import market as market_plans
 from marquee.plans import royalty
 from marquee.sources.workbooks import _escaped, _plain
-from marquee.sources.tables import read_lookups
+from marquee.sources.tables import read_feeds, read_lookups
+from marquee.streaming.feeds import Landing, maintain_accrual, read_accrual
 from marquee.streaming.ledger import upsert_batch
 from tests.compare import assert_same_bag, spark_pandas
 from tests.tables import write_tables
@@ -74,3 +77,29 @@ def test_corrected_batch_takes_its_old_rows_back(spark, sf001):
     corrected = upsert_batch(spark, table, "first", kept, none, lookups)
     fresh = upsert_batch(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "first", kept, none, lookups)
     assert_same_bag(spark_pandas(corrected), spark_pandas(fresh))
+
+
+def test_repeated_lines_are_compared_in_small_tasks(spark):
+    # Made-up report lines; the last ten come three times.
+    lines = spark.range(5000).select(F.lit("apple").alias("feed"), F.lit("f").alias("report_file"), F.col("id").alias("report_row"))
+    last = lines.where("report_row >= 4990")
+    found = feeds.repeated_sale_lines(lines.union(last).union(last), lines_per_task=100)
+    assert sorted((row["report_row"], row["copies"]) for row in found.collect()) == [(n, 3) for n in range(4990, 5000)]
+    every = feeds.repeated_sale_lines(lines.union(lines), lines_per_task=100)
+    per_task = [row["count"] for row in every.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 5000 and max(per_task) < 200
+
+
+def test_streamed_accrual_keeps_no_state(spark, sf001):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, raw = Landing(f"{base}/apple", f"{base}/cable", f"{base}/google"), read_feeds(spark, sf001)
+    for half in (0, 1):
+        for path, feed in [(landing.apple, raw.apple), (landing.cable, raw.cable), (landing.google, raw.google)]:
+            feed.where(F.col("report_row") % 2 == half).write.mode("append").parquet(path)
+        query = maintain_accrual(spark, landing, sf001, f"{base}/table", f"{base}/checkpoint")
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"] == []
+    # A copy stands for the second attempt of a micro-batch that was written, but not yet noted as done.
+    written = next(path for path in Path(f"{base}/table/batch=1").iterdir() if path.is_dir())
+    shutil.copytree(written, f"{base}/table/batch=1/attempt=again")
+    assert_same_bag(spark_pandas(read_accrual(spark, f"{base}/table")), spark_pandas(royalty.accrual_report(spark, sf001)))
