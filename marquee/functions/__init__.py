@@ -31,4 +31,4 @@ def ratio_or_null(numerator: Column, denominator: Column) -> Column:
 def report_month(report_file: Column) -> Column:
     """Month named by the ``YYYY-MM`` folder of a delivered report path, as a date."""
     ym = F.regexp_extract(report_file, r"(?:^|/)(\d{4}-\d{2})/", 1)
-    return F.try_to_date(F.concat(ym, F.lit("-01")), "yyyy-MM-dd")
+    return F.concat(ym, F.lit("-01")).try_cast("date")

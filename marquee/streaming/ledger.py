@@ -72,7 +72,9 @@ def upsert_batch(
     run = f"r{uuid.uuid4().hex}"
     bucket = F.pmod(F.xxhash64(*LEDGER_KEY), F.lit(buckets)).cast("int")
     fresh = write_table(batch_entries(sales, costs, lookups).select(F.lit(batch_id).alias("batch"), "*", bucket.alias("bucket")), f"{table}/arrived/run={run}")
-    delivered = sales.select(file_of().alias("source")).distinct()
+    # Stored, as it is used three times and costs a pass over the sales.
+    files = sales.select("feed", "report_file").distinct().select(file_of().alias("source"))
+    delivered = write_table(files, f"{table}/delivered/run={run}")
     before = _stored(spark, table, "entries", ENTRIES, state)
     replaced = before.join(delivered, "source", "left_semi").select("bucket").union(before.where(F.col("batch") == batch_id).select("bucket"))
     touched = sorted(row[0] for row in fresh.select("bucket").union(replaced).distinct().collect())

@@ -67,3 +67,17 @@ def test_a_ledger_can_lose_all_its_rows(spark, inputs):
     assert read_ledger(spark, table).count() == 0
     assert_same_bag(spark_pandas(upsert_batch(spark, table, "third", some, none, lookups)), whole(some, none, lookups))
     assert read_ledger(spark, new_table()) is None
+
+
+def test_a_batch_reads_its_sales_twice_at_most(spark, inputs):
+    sales, lookups = inputs
+    table, read = new_table(), spark.sparkContext.accumulator(0)
+    upsert_batch(spark, table, "first", sales, lookups.costs, lookups)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    upsert_batch(spark, table, "again", sales.mapInPandas(counted, sales.schema), lookups.costs.limit(0), lookups)
+    assert 0 < read.value <= 2 * sales.count()
