@@ -54,3 +54,25 @@ def test_proven_fits_with_many_features(spark):
             assert _objective(x[used], y[used], w, b) >= objective * (1 - svr.PROVEN)
     with pytest.raises(RuntimeError, match="proven"):
         svr.prove(df, p, {0: models.Fit(fits[0].weights * 1.01, fits[0].intercept)})
+
+
+def test_fit_from_the_rows_near_a_kink_is_the_optimum_over_all_rows(spark, monkeypatch):
+    """A table larger than what one task holds needs no Newton steps over all of its rows."""
+    pick = np.random.default_rng(7)
+    x, p = pick.uniform(-0.5, 0.5, size=(900, 3)), 3
+    y = np.exp(10 + x[:, 0] + pick.normal(size=900))  # spread like revenues
+    df = _rows(spark, x, y, folds=3).cache()
+    monkeypatch.setattr(svr, "NEAREST_ROWS", 250)
+    monkeypatch.setattr(svr, "_pass", lambda *_: pytest.fail("a Newton step over all rows"))
+    fits = svr.fit_many(df, p, [svr.Spec(fold, fold or None, np.ones(p, bool)) for fold in (0, 2)])
+    assert set(svr.prove(df, p, fits)) == {0, 2}
+    fewer = svr.eliminate_many(df, p, [(0, None), (2, 2)], 2, start=fits)
+    assert [int(kept.sum()) for _, kept in fewer.values()] == [2, 2]
+
+
+def test_more_equal_rows_at_a_kink_than_one_task_holds(spark, monkeypatch):
+    x, y = np.repeat([[-0.5], [0.0], [0.5]], 20, 0), np.repeat([2.0, 6.0, 10.0], 20)
+    df = _rows(spark, x, y).cache()
+    monkeypatch.setattr(svr, "NEAREST_ROWS", 10)
+    fit, _ = svr.prove(df, 1, svr.fit_many(df, 1, [svr.Spec(0, None, np.ones(1, bool))]))[0]
+    assert fit.weights[0] == pytest.approx(7.6, rel=1e-4)
