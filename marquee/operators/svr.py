@@ -306,7 +306,7 @@ def fit_many(
         live = [s for s in specs if not s.done and s.width > 4 * h_min]
         if not live:
             break
-        _fit_nearest(folded, live, p, scale * (1.0 if few and not start else 0.01), h_min, shrink, c, eps)
+        _fit_nearest(folded, live, p, scale * (WARM if start else 1.0 if few else 0.01), h_min, shrink, c, eps)
         if few:
             break
     else:
@@ -399,16 +399,14 @@ def eliminate_many(
     ``start`` holds fits on all features, if there are any yet.
     """
     active = {key: np.ones(p, bool) for key, _ in keys}
-    without, fits = dict(keys), dict(start or {})
-    while any(a.sum() > keep for a in active.values()):
-        specs = [Spec(k, without[k], active[k]) for k in active if active[k].sum() > keep]
-        fits |= fit_many(folded, p, specs, start=fits or None, **kw)
-        for key, fit in ((spec.key, fits[spec.key]) for spec in specs):
-            cand = np.flatnonzero(active[key])
-            sq = fit.weights[cand] ** 2
-            active[key][cand[np.flatnonzero(sq == sq.min())[0]]] = False
-    final = fit_many(folded, p, [Spec(k, without[k], active[k]) for k in active], start=fits or None, **kw)
-    return {k: (final[k], active[k]) for k in active}
+    fits = start or fit_many(folded, p, [Spec(key, without, active[key]) for key, without in keys], **kw)
+    for _ in range(p - keep):
+        for key, kept in active.items():
+            cand = np.flatnonzero(kept)
+            sq = fits[key].weights[cand] ** 2
+            kept[cand[np.flatnonzero(sq == sq.min())[0]]] = False
+        fits = fit_many(folded, p, [Spec(key, without, active[key]) for key, without in keys], start=fits, **kw)
+    return {key: (fits[key], active[key]) for key, _ in keys}
 
 
 def nystroem(

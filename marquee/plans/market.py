@@ -275,7 +275,7 @@ def _linear_svr_rows(run: ModelRun, keep: int) -> list[tuple[str, bool, models.F
     p = len(run.names)
     plain = svr.fit_many(run.folded, p, _svr_specs(run, p))
     keys = [(fold, None if fold == 0 else fold) for fold in range(0, run.k + 1)]
-    pruned = svr.eliminate_many(run.folded, p, keys, keep)
+    pruned = svr.eliminate_many(run.folded, p, keys, keep, start=plain)
     out = [("linear_svr", False, plain[f], f) for f in plain]
     out += [("linear_svr", True, pruned[f][0], f) for f in pruned]
     return out
