@@ -34,6 +34,10 @@ HARMLESS_WORDS = 40_000
 CHANCE_WORDS = 30
 #: Pairs of words and landmarks compared at once.
 CELLS = 2_000_000
+#: Columns for letter triples in the matrix of landmarks; the most common triples have half of them to
+#: themselves. Only time depends on it.
+COLUMNS = 512
+OWN = COLUMNS // 2
 #: No word counts for more contexts than this, however common it is.
 MOST_CONTEXTS = 20
 COST = 1_000_000.0
@@ -51,6 +55,8 @@ ASCII_CODES = np.array([c - 95 if 97 <= c <= 122 else BREAK if c == 10 else 0 fo
 #: Longer words, such as text without spaces, are looked at in pieces that overlap by half.
 LONG_WORD = 64
 _SPELLED = re.compile(r"(?<!\S)\w(?:[ ]\w){2,}(?!\S)")
+#: How every spelled-out word ends; looking for this first is faster.
+_SPELLED_END = re.compile(r" \w \w(?!\S)")
 EDGES = ".,;:!?()[]{}<>\"'`*_~#$%&|-"
 _SENTENCE = r"[.!?\n]+"
 
@@ -123,7 +129,12 @@ def _exact_sizes(table: np.ndarray) -> np.ndarray:
 
 
 class Landmarks:
-    """Words that others are compared with, held as lists of the words that each letter triple occurs in."""
+    """Words that others are compared with.
+
+    A matrix tells most words apart from all landmarks at once: common letter triples have a column each, rare ones
+    share columns, which then hold the largest part of any. For the words left, rare triples are looked up in
+    lists of the landmarks that they occur in.
+    """
 
     def __init__(self, words: list[str]):
         self.many = max(len(words), 1)
@@ -138,17 +149,39 @@ class Landmarks:
         self.parts = (parts / np.sqrt(np.bincount(self.words, parts**2, self.many))[self.words]).astype(np.float32)
         self.counts = np.bincount(triples, minlength=LETTERS**3)
         self.starts = np.cumsum(self.counts) - self.counts
+        common = np.argsort(-self.counts, kind="stable")[: np.count_nonzero(self.counts)]
+        rare = common[OWN:]
+        rare = rare[np.argsort(self.words[self.starts[rare]], kind="stable")]
+        self.columns = np.full(LETTERS**3, COLUMNS, np.int32)
+        self.columns[common[:OWN]] = np.arange(len(common[:OWN]))
+        self.columns[rare] = OWN + np.arange(len(rare)) * (COLUMNS - OWN) // max(len(rare), 1)
+        self.matrix = np.zeros((COLUMNS + 1, self.many), np.float32)
+        np.maximum.at(self.matrix, (self.columns[triples], self.words), self.parts)
+        self.common = self.matrix[:OWN].astype(float)
         self.known = self.counts > 0
+        self.rare = np.zeros(LETTERS**3, bool)
+        self.rare[rare] = True
+
+    def kernel(self, words: list[str], quick: bool = False) -> Cells:
+        """Pairs of a word and a landmark that are alike, by their positions, and their likeness up to 1.
 
-    def kernel(self, words: list[str]) -> Cells:
-        """Pairs of a word and a landmark that are alike, by their positions, and their likeness up to 1."""
-        order = np.array(sorted(range(len(words)), key=lambda i: len(words[i])), np.int64)
+        ``quick`` also takes common triples from the matrix. Only rounding differs, but training magnifies that.
+        """
+        order = np.argsort(np.fromiter(map(len, words), np.int64, len(words)), kind="stable")
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         step = min(max(CELLS // self.many, 1), 1024)
         for start in range(0, len(order), step):
             chosen = order[start : start + step]
             table, lengths = _padded([words[i] for i in chosen])
-            total, sizes = self._products(table), _size(lengths)
+            sizes, held = _size(lengths), self._held(table)
+            # The margin covers rounding.
+            able = np.flatnonzero((held.astype(np.float32) @ self.matrix).max(1) >= 0.999 * NEAREST * sizes)
+            if not len(able):
+                continue
+            chosen, table, sizes = chosen[able], table[able], sizes[able]
+            total = self._products(table, self.rare if quick else self.known)
+            if quick:
+                total = total + held[able, :OWN] @ self.common
             near = np.flatnonzero(total.max(1, initial=0) >= NEAREST * sizes)
             if len(near):
                 # A triple that recurs makes a word larger than its length tells.
@@ -157,12 +190,22 @@ class Landmarks:
                 found.append((chosen[near[word]], mark, np.exp(SHARPNESS * (np.minimum(likeness[word, mark], 1) - 1))))
         return tuple(map(np.concatenate, zip(*found)))
 
-    def _products(self, table: np.ndarray) -> np.ndarray:
-        """Kernel values of a table of words with every landmark, before they are scaled by the words' sizes."""
+    def _held(self, table: np.ndarray) -> np.ndarray:
+        """The weight of each word's triples in every column of the matrix."""
+        width = COLUMNS + 1
+        first = np.arange(len(table), dtype=np.int32)[:, None] * width
+        cells, weights = zip(*((self.columns[triples] + first, np.full(triples.size, weight)) for triples, weight in _triples(table)))
+        return np.bincount(np.concatenate(cells, axis=None), np.concatenate(weights), len(table) * width).reshape(-1, width)
+
+    def _products(self, table: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        """Kernel values of a table of words with every landmark from the triples that are ``counted``.
+
+        They are yet to be scaled by the words' sizes.
+        """
         found = []
         for triples, weight in _triples(table):
             triples = triples.ravel()
-            place = np.flatnonzero(self.known[triples])
+            place = np.flatnonzero(counted[triples])
             found.append((place // (len(triples) // len(table)), triples[place], np.full(len(place), weight)))
         word, triple, weight = map(np.concatenate, zip(*found))
         counts = self.counts[triple]
@@ -179,13 +222,15 @@ class Machine:
     factors: np.ndarray
     offset: float
     scale: tuple[float, float, float] = (0.0, 0.0, 0.0)
-    known: dict[str, float] = field(default_factory=dict)
+    #: Words met so far. Those that resemble a landmark also have their plain form and its decision.
+    met: set[str] = field(default_factory=set)
+    alike: dict[str, tuple[str, float]] = field(default_factory=dict)
 
     def decisions(self, words: list[str]) -> np.ndarray:
         """Above 0 for a word on the toxic side."""
         if self.landmarks is None:
             return np.full(len(words), self.offset)
-        word, mark, likeness = self.landmarks.kernel(words)
+        word, mark, likeness = self.landmarks.kernel(words, quick=True)
         return np.bincount(word, likeness * self.factors[mark], len(words)) + self.offset
 
     def strongest(self, texts: list[bytes]) -> np.ndarray:
@@ -193,15 +238,28 @@ class Machine:
         out = np.zeros((len(texts), 2))
         for start in range(0, len(texts), 256):
             split = [words_of(text) for text in texts[start : start + 256]]
-            if len(self.known) > 1_000_000:
-                self.known.clear()
-            fresh = list(set().union(*split) - self.known.keys())
-            self.known.update(zip(fresh, self.decisions(fresh).tolist()))
+            self._meet(set().union(*split))
             for i, words in enumerate(split, start):
-                values = list(map(self.known.__getitem__, words))
-                top = max(values, default=-1.0)
-                out[i] = min(max(top, -1.0), 1.0), sum(v > 0 for v in values) if top > 0 else 0
-        return out
+                alike = self.alike.keys() & words
+                values = list(dict(map(self.alike.__getitem__, alike)).values())
+                many = sum(v > 0 for v in values)
+                if not alike.issuperset(words):
+                    values.append(self.offset)
+                out[i] = min(max(values, default=-1.0), 1.0), many
+        return np.maximum(out, -1.0)
+
+    def _meet(self, words: set[str]) -> None:
+        """Decide on words not met before. Those unlike every landmark get the offset and needn't be kept apart."""
+        if len(self.met) > 1_000_000:
+            self.met.clear()
+            self.alike.clear()
+        plain = {word: word.strip(EDGES) for word in words - self.met}
+        fresh = list(set(plain.values()) - self.met)
+        decisions = self.decisions(fresh)
+        for i in np.flatnonzero((decisions != self.offset) | (self.offset > 0)).tolist():
+            self.alike[fresh[i]] = fresh[i], float(decisions[i])
+        self.alike.update((word, self.alike[form]) for word, form in plain.items() if form in self.alike)
+        self.met.update(fresh, plain)
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         found = self.strongest(texts)
@@ -209,17 +267,18 @@ class Machine:
         return 1 / (1 + np.exp(-(base + top * found[:, 0] + many * np.log1p(found[:, 1]))))
 
 
-def words_of(text: bytes) -> set[str]:
-    """Distinct words of a text; letters spelled out with spaces between them are one more word."""
+def words_of(text: bytes) -> list[str]:
+    """Words of a text in lower case; letters spelled out with spaces between them are one more word."""
     plain = text.decode("utf-8", "replace").lower()
-    words = {word if word.isalnum() else word.strip(EDGES) for word in set(plain.split())}
-    words.update(spelled.replace(" ", "") for spelled in _SPELLED.findall(plain))
+    words = plain.split()
+    if _SPELLED_END.search(plain):
+        words += [spelled.replace(" ", "") for spelled in _SPELLED.findall(plain)]
     if max(map(len, words), default=0) <= LONG_WORD:
         return words
-    for word in [word for word in words if len(word) > LONG_WORD]:
-        words.remove(word)
-        words.update(word[at : at + LONG_WORD] for at in range(0, len(word) - LONG_WORD // 2, LONG_WORD // 2))
-    return words
+    short = [word for word in words if len(word) <= LONG_WORD]
+    for word in {word.strip(EDGES) for word in words if len(word) > LONG_WORD}:
+        short += [word[at : at + LONG_WORD] for at in range(0, max(len(word) - LONG_WORD // 2, 1), LONG_WORD // 2)]
+    return short
 
 
 def _example_words(sample: DataFrame) -> list[tuple[str, int, int]]:

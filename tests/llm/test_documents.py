@@ -234,3 +234,32 @@ def test_nystroem_features_reproduce_the_landmarks_kernel():
     features = kernel @ toxicity.nystroem((row, column, value), 5)
     assert np.allclose(np.diag(kernel), 1) and kernel[0, 1] > 0.5 > kernel[0, 4]
     assert np.allclose(features @ features.T, kernel, atol=0.01)
+
+
+def test_words_unlike_all_landmarks_are_ruled_out_early_and_no_others(monkeypatch):
+    """Made-up words; likeness is recomputed from its definition."""
+    letters = np.random.default_rng(7).integers(97, 123, (400, 8), np.uint8)
+    marks, words = [bytes(row).decode() for row in letters[:80]], [bytes(row).decode() for row in letters[80:]]
+    words += [word[:at] + "x" * (at % 3) + word[at + 1 :] for at, word in enumerate(marks[:8])] + ["nanananana", ""]
+
+    def triples(word):
+        marked, found = f"^^{word}$$" if word else "", Counter()
+        for b, c, weight in toxicity._steps():
+            for i in range(len(marked) - c):
+                found[marked[i], marked[i + b], marked[i + c]] += weight
+        size = sum(part**2 for part in found.values()) ** 0.5
+        return {triple: part / size for triple, part in found.items()}
+
+    of_marks, expected = list(map(triples, marks)), {}
+    for i, own in enumerate(map(triples, words)):
+        for j, other in enumerate(of_marks):
+            likeness = sum(part * other.get(triple, 0) for triple, part in own.items())
+            if likeness >= toxicity.NEAREST:
+                expected[i, j] = np.exp(toxicity.SHARPNESS * (likeness - 1))
+    landmarks, compared = toxicity.Landmarks(marks), []
+    in_full = landmarks._products
+    monkeypatch.setattr(landmarks, "_products", lambda table, counted: compared.append(len(table)) or in_full(table, counted))
+    for quick in (False, True):
+        word, mark, value = landmarks.kernel(words, quick)
+        assert dict(zip(zip(word.tolist(), mark.tolist()), value)) == pytest.approx(expected, abs=1e-5)
+    assert len(expected) >= 8 and sum(compared) < len(words)
